@@ -297,14 +297,21 @@ def country_leaders(country_pairs: DataFrame, n: int = 15) -> DataFrame:
     return top_k(per, n, [F.desc("patent_count"), F.asc("country")])
 
 
-def country_share(countries: DataFrame, patents: DataFrame, top_n: int = 10) -> DataFrame:
+def country_share(
+    countries: DataFrame, patents: DataFrame, top_n: int = 10, keep_count: bool = False
+) -> DataFrame:
     """``country, share``: the first ``top_n`` countries' counts over the
-    total number of patents, rounded half away from zero to 4 places."""
+    total number of patents, rounded half away from zero to 4 places.
+
+    The total enters as a scalar subquery. ``keep_count`` keeps the
+    ``patent_count`` column that orders the rows.
+    """
     total = patents.agg(F.count(F.lit(1)).alias("t")).scalar()
     top = top_k(countries, top_n, [F.desc("patent_count"), F.asc("country")])
-    return top.select(
-        "country", round_ratio(F.col("patent_count"), total, 4).alias("share")
-    ).select("country", "share")
+    out = top.select(
+        "country", round_ratio(F.col("patent_count"), total, 4).alias("share"), "patent_count"
+    )
+    return out if keep_count else out.select("country", "share")
 
 
 def approx_country_counts(

@@ -21,6 +21,7 @@ from grantlake.operators.joins import join_dimension as _join_dim
 from grantlake.operators.joins import label_with_dimension as _label_dim
 from grantlake.operators.ranking import sample_exact
 from grantlake.plans import analytics as A
+from grantlake.plans import cleaning as C
 from grantlake.plans.tables import PatentTables
 
 
@@ -271,3 +272,255 @@ def label_with_dimension(spark: SparkSession, folder: str) -> DataFrame:
     inv = t.inventors.select("inventor_id", F.col("name").alias("inventor_name"), "country")
     rows = _label_dim(t.relationships, inv, "inventor_id", ["inventor_name", "country"])
     return rows.select("patent_id", "inventor_id", "company_id", "inventor_name", "country")
+
+
+# ------------------------------------------------------------ profiles, audits
+
+
+def _raw_by_table(t: PatentTables) -> dict[str, DataFrame]:
+    from grantlake.schemas import RAW_TABLES
+
+    return {RAW_TABLES[f]: t.raw[f] for f in RAW_TABLES}
+
+
+def standardize_columns(spark: SparkSession, folder: str) -> DataFrame:
+    from grantlake.plans.audits import header_map
+
+    return header_map(spark, _raw_by_table(_t(spark, folder)))
+
+
+def ensure_columns(spark: SparkSession, folder: str) -> DataFrame:
+    from grantlake.plans.audits import required_column_presence
+
+    return required_column_presence(spark, _raw_by_table(_t(spark, folder)))
+
+
+def normalize_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    from grantlake.plans.audits import missing_values
+
+    return missing_values(_raw_by_table(_t(spark, folder)))
+
+
+def normalize_keys(spark: SparkSession, folder: str) -> DataFrame:
+    from grantlake.plans.audits import key_coverage
+
+    return key_coverage(_raw_by_table(_t(spark, folder)))
+
+
+def dedup_first(spark: SparkSession, folder: str) -> DataFrame:
+    from grantlake.plans.audits import first_positions
+
+    return first_positions(_t(spark, folder).raw["patents"])
+
+
+def dedup_last(spark: SparkSession, folder: str) -> DataFrame:
+    from grantlake.plans.audits import last_positions
+
+    return last_positions(_t(spark, folder).raw["abstracts"])
+
+
+def distinct_rows(spark: SparkSession, folder: str) -> DataFrame:
+    from grantlake.operators.dedup import distinct_rows as _distinct
+
+    return _distinct(_t(spark, folder).raw["inventors"])
+
+
+def union_batches(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile of the weekly batches of the patent feed, unioned by name."""
+    from grantlake.plans.audits import batch_profile
+
+    raw = _t(spark, folder).raw["patents"]
+    return batch_profile([raw])
+
+
+def feed_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
+    from grantlake.plans.audits import feed_quality_profile as _profile
+
+    return _profile(_raw_by_table(_t(spark, folder)))
+
+
+def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Rejected raw lines, written to a quarantine table and read back."""
+    from grantlake.plans.audits import quarantine_rejects as _rejects
+    from grantlake.session import run_folder
+
+    path = f"{run_folder(spark, 'quarantine')}/rejects"
+    _rejects(_raw_by_table(_t(spark, folder))).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
+    from grantlake.plans.audits import integrity_audit as _audit
+
+    t = _t(spark, folder)
+    return _audit(t.patent_records, t.inventors, t.companies, t.relationships)
+
+
+def location_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    from grantlake.plans.audits import location_resolution as _resolution
+
+    t = _t(spark, folder)
+    return _resolution(t.raw["inventors"], t.locations)
+
+
+def unusable_dates(spark: SparkSession, folder: str) -> DataFrame:
+    from grantlake.plans.audits import unusable_dates as _unusable
+
+    return _unusable(_t(spark, folder).patent_records)
+
+
+# ------------------------------------------------------------ reports
+
+
+def _report_inputs(t: PatentTables, top_n: int):
+    countries = A.top_countries(_country_pairs(t))
+    return (
+        A.total_patents(t.patent_records),
+        A.top_inventors(_inv_counts(t), t.inventors, top_n),
+        A.top_companies(_comp_counts(t), t.companies, top_n),
+        countries,
+        A.country_share(countries, t.patent_records, top_n, keep_count=True),
+    )
+
+
+def patent_report(spark: SparkSession, folder: str, top_n: int = 10) -> DataFrame:
+    from grantlake.plans.reports import patent_report as _report
+
+    total, inv, comp, _, shares = _report_inputs(_t(spark, folder), top_n)
+    return _report(total, inv, comp, shares)
+
+
+def leaderboard(spark: SparkSession, folder: str, top_n: int = 10) -> DataFrame:
+    from grantlake.plans.reports import leaderboard as _board
+
+    total, inv, comp, countries, _ = _report_inputs(_t(spark, folder), top_n)
+    return _board(total, inv, comp, countries, top_n)
+
+
+def write_report_csvs(spark: SparkSession, folder: str, top_n: int = 10) -> DataFrame:
+    from grantlake.plans.reports import write_report_csvs as _write
+    from grantlake.session import run_folder
+
+    t = _t(spark, folder)
+    _, inv, comp, countries, _ = _report_inputs(t, top_n)
+    reports = {
+        "top_inventors": inv,
+        "top_companies": comp,
+        "top_countries": countries,
+        "trends_over_time": A.trends_over_time(t.patent_records),
+    }
+    return _write(reports, run_folder(spark, "reports"))
+
+
+def write_report_json(spark: SparkSession, folder: str, top_n: int = 10) -> DataFrame:
+    from grantlake.plans.reports import patent_report as _report
+    from grantlake.plans.reports import write_report_json as _write
+    from grantlake.session import run_folder
+
+    total, inv, comp, _, shares = _report_inputs(_t(spark, folder), top_n)
+    return _write(_report(total, inv, comp, shares), run_folder(spark, "report-json"))
+
+
+def head_rows(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
+    from grantlake.plans.jobs import head_rows as _head
+
+    t = _t(spark, folder)
+    return _head(
+        t.patent_records, t.inventor_records, t.company_records,
+        C.location_records(t.raw["locations"], t.order_by), n,
+    )
+
+
+# ------------------------------------------------------------ jobs
+
+
+def _prefix(label: str) -> str:
+    import uuid
+
+    return f"{label}_{uuid.uuid4().hex[:8]}_"
+
+
+def publish_tables(spark: SparkSession, folder: str, mode: str = "replace") -> DataFrame:
+    from grantlake.plans.publish import publish_tables as _publish
+    from grantlake.session import run_folder
+
+    t = _t(spark, folder)
+    tables = {
+        "patents": t.patents,
+        "inventors": t.inventors,
+        "companies": t.companies,
+        "relationships": t.relationships,
+    }
+    return _publish(tables, run_folder(spark, "published"), mode, _prefix("pub"))
+
+
+def publish_patents_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    from grantlake.plans.publish import publish_by_year
+    from grantlake.session import run_folder
+
+    return publish_by_year(_t(spark, folder).patents, f"{run_folder(spark, 'by-year')}/patents")
+
+
+def full_refresh_run(spark: SparkSession, folder: str, top_n: int = 10) -> DataFrame:
+    from grantlake.plans.jobs import full_refresh
+    from grantlake.session import run_folder
+
+    root = run_folder(spark, "full-refresh")
+    return full_refresh(spark, folder, f"{root}/clean", f"{root}/reports", top_n, _prefix("full"))
+
+
+def load_and_analyze_run(
+    spark: SparkSession, folder: str, cap: int | None = None, top_n: int = 10
+) -> DataFrame:
+    from grantlake.plans.jobs import load_and_analyze, write_clean_tables
+    from grantlake.session import run_folder
+
+    root = run_folder(spark, "load-analyze")
+    write_clean_tables(_t(spark, folder), f"{root}/clean")
+    return load_and_analyze(spark, f"{root}/clean", f"{root}/reports", cap, top_n, _prefix("load"))
+
+
+def analysis_reports_run(spark: SparkSession, folder: str, top_n: int = 10) -> DataFrame:
+    from grantlake.plans.jobs import analysis_reports
+    from grantlake.plans.publish import publish_tables as _publish
+    from grantlake.plans.publish import read_published
+    from grantlake.session import run_folder
+
+    t = _t(spark, folder)
+    root = run_folder(spark, "analysis")
+    prefix = _prefix("rep")
+    _publish(
+        {
+            "patents": t.patents,
+            "inventors": t.inventors,
+            "companies": t.companies,
+            "relationships": t.relationships,
+        },
+        f"{root}/published",
+        "replace",
+        prefix,
+    )
+    return analysis_reports(read_published(spark, prefix), f"{root}/reports", top_n)
+
+
+def relationships_build_run(spark: SparkSession, folder: str) -> DataFrame:
+    from grantlake.plans.jobs import relationships_build
+    from grantlake.session import run_folder
+
+    t = _t(spark, folder)
+    root = run_folder(spark, "bridge")
+    t.inventor_pairs.write.mode("overwrite").parquet(f"{root}/inventor_pairs")
+    t.company_pairs.write.mode("overwrite").parquet(f"{root}/company_pairs")
+    return relationships_build(
+        spark, f"{root}/inventor_pairs", f"{root}/company_pairs", f"{root}/relationships"
+    )
+
+
+def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    from grantlake.plans.jobs import dashboard_refresh as _dash
+    from grantlake.plans.jobs import write_clean_tables
+    from grantlake.session import run_folder
+
+    root = run_folder(spark, "dashboard")
+    write_clean_tables(_t(spark, folder), f"{root}/clean")
+    return _dash(spark, f"{root}/clean", f"{root}/figures")
