@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from grantlake.functions import clean_text, full_name, iso_date
 from grantlake.operators.columns import ensure_columns, standardize_columns
 from grantlake.operators.dedup import dedup_first, dedup_last
+from grantlake.plans.sql_text import CLEAN_TABLES_SQL, clean_sql
 from grantlake.schemas import (
     ABSTRACT_ID_HEADER,
     ABSTRACT_TEXT_HEADERS,
@@ -69,7 +70,10 @@ def clean_locations(
 # ---------------------------------------------------------------- abstracts
 
 
-def _abstract_lines(raw_abstracts: DataFrame, order_by: Sequence[str]) -> DataFrame:
+def abstract_lines(
+    raw_abstracts: DataFrame, order_by: Sequence[str] = SOURCE_ORDER
+) -> DataFrame:
+    """Every keyed abstract line: ``patent_id, abstract`` and the order."""
     cols = set(raw_abstracts.columns)
     text = next((h for h in ABSTRACT_TEXT_HEADERS if h in cols), None)
     text_col = F.col(text) if text else F.lit(None).cast("string")
@@ -90,7 +94,7 @@ def clean_abstracts(
 ) -> DataFrame:
     """``patent_id, abstract``: the last delivered line per id wins, even if
     its abstract is empty; the text is stripped, inner content kept."""
-    lines = _abstract_lines(raw_abstracts, order_by)
+    lines = abstract_lines(raw_abstracts, order_by)
     return dedup_last(lines, ["patent_id"], order_by).select("patent_id", "abstract")
 
 
@@ -102,7 +106,7 @@ def abstract_length_lookup(
     The length is taken before the shuffle, so only a number per line moves
     instead of the text, which is the bulk of the feed.
     """
-    lines = _abstract_lines(raw_abstracts, order_by).select(
+    lines = abstract_lines(raw_abstracts, order_by).select(
         "patent_id", F.length("abstract").alias("abstract_length"), *order_by
     )
     return dedup_last(lines, ["patent_id"], order_by).select(
@@ -113,15 +117,16 @@ def abstract_length_lookup(
 # ---------------------------------------------------------------- patents
 
 
-def patent_records(
+def patent_lines(
     raw_patents: DataFrame, order_by: Sequence[str] = SOURCE_ORDER
 ) -> DataFrame:
-    """First line per stripped patent id, before abstracts are attached.
+    """Every keyed patent line, cleaned field by field (no dedup).
 
     Columns: ``patent_id, title, filing_date, year, raw_date, inline_abstract``
-    and the order columns of the winning line. ``raw_date`` is the date text
-    exactly as delivered. ``year`` comes from a source column named ``year``
-    if the feed has one, else from the date.
+    and the order columns. ``raw_date`` is the date text exactly as
+    delivered. ``year`` comes from a source column named ``year`` if the
+    feed has one, else from the date. Row-level only, so it also runs on a
+    stream.
     """
     has_year = "year" in raw_patents.columns
     df = _conformed(
@@ -145,7 +150,15 @@ def patent_records(
         clean_text("abstract").alias("inline_abstract"),
         *order_by,
     ).filter(F.col("patent_id").isNotNull())
-    return dedup_first(rows, ["patent_id"], order_by)
+    return rows
+
+
+def patent_records(
+    raw_patents: DataFrame, order_by: Sequence[str] = SOURCE_ORDER
+) -> DataFrame:
+    """First line per stripped patent id, before abstracts are attached
+    (columns of :func:`patent_lines`)."""
+    return dedup_first(patent_lines(raw_patents, order_by), ["patent_id"], order_by)
 
 
 def attach_abstracts(
@@ -347,3 +360,38 @@ __all__ = [
     "patent_records",
     "resolve_country",
 ]
+
+
+# ------------------------------------------------------------ SQL statements
+# The same clean tables stated in plain SQL (DuckDB dialect), for tests.
+
+CLEAN_LOCATIONS_SQL = CLEAN_TABLES_SQL + "SELECT location_id, country FROM clean_locations"
+CLEAN_ABSTRACTS_SQL = CLEAN_TABLES_SQL + "SELECT patent_id, abstract FROM clean_abstracts"
+CLEAN_PATENTS_SQL = CLEAN_TABLES_SQL + (
+    "SELECT patent_id, title, abstract, filing_date, year FROM clean_patents"
+)
+CLEAN_INVENTORS_SQL = CLEAN_TABLES_SQL + "SELECT inventor_id, name, country FROM clean_inventors"
+CLEAN_COMPANIES_SQL = CLEAN_TABLES_SQL + "SELECT company_id, name FROM clean_companies"
+INVENTOR_PAIRS_SQL = CLEAN_TABLES_SQL + "SELECT patent_id, inventor_id FROM inventor_pairs"
+COMPANY_PAIRS_SQL = CLEAN_TABLES_SQL + "SELECT patent_id, company_id FROM company_pairs"
+RELATIONSHIPS_SQL = CLEAN_TABLES_SQL + (
+    "SELECT patent_id, inventor_id, company_id FROM relationships"
+)
+ATTACHED_ABSTRACTS_SQL = CLEAN_TABLES_SQL + "SELECT patent_id, abstract FROM clean_patents"
+RESOLVED_LOCATIONS_SQL = CLEAN_TABLES_SQL + f"""
+, ids AS (SELECT DISTINCT {clean_sql('location_id')} AS location_id FROM raw_inventors)
+SELECT ids.location_id, coalesce(l.country, 'UNK') AS country
+FROM ids LEFT JOIN clean_locations l ON l.location_id = ids.location_id
+WHERE ids.location_id IS NOT NULL
+"""
+NAMED_BRIDGE_SQL = CLEAN_TABLES_SQL + """
+SELECT r.patent_id, r.inventor_id, r.company_id, i.name AS inventor_name,
+       c.name AS company_name, i.country
+FROM relationships r
+JOIN clean_inventors i ON i.inventor_id = r.inventor_id
+JOIN clean_companies c ON c.company_id = r.company_id
+"""
+LABELED_BRIDGE_SQL = CLEAN_TABLES_SQL + """
+SELECT r.patent_id, r.inventor_id, r.company_id, i.name AS inventor_name, i.country
+FROM relationships r LEFT JOIN clean_inventors i ON i.inventor_id = r.inventor_id
+"""

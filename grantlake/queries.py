@@ -524,3 +524,11 @@ def dashboard_refresh(spark: SparkSession, folder: str) -> DataFrame:
     root = run_folder(spark, "dashboard")
     write_clean_tables(_t(spark, folder), f"{root}/clean")
     return _dash(spark, f"{root}/clean", f"{root}/figures")
+
+
+def write_clean_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the five clean tables as headered CSV; ``table_name, row_count``."""
+    from grantlake.session import run_folder
+    from grantlake.sources.clean_files import write_clean_csv as _write
+
+    return _write(_t(spark, folder).clean(), run_folder(spark, "clean-csv"))
