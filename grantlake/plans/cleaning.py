@@ -45,18 +45,25 @@ def _conformed(
 # ---------------------------------------------------------------- locations
 
 
-def location_records(
+def location_lines(
     raw_locations: DataFrame, order_by: Sequence[str] = SOURCE_ORDER
 ) -> DataFrame:
-    """First line per stripped location id, with the source position."""
+    """Every keyed location line: ``location_id, country`` and the order."""
     df = _conformed(raw_locations, "locations", ("location_id", "country"), order_by)
-    rows = df.select(
+    return df.select(
         clean_text("location_id").alias("location_id"),
         F.coalesce(
             F.upper(clean_text("country", keep=COUNTRY_KEEP)), F.lit(UNKNOWN_COUNTRY)
         ).alias("country"),
         *order_by,
     ).filter(F.col("location_id").isNotNull())
+
+
+def location_records(
+    raw_locations: DataFrame, order_by: Sequence[str] = SOURCE_ORDER
+) -> DataFrame:
+    """First line per stripped location id, with the source position."""
+    rows = location_lines(raw_locations, order_by)
     return dedup_first(rows, ["location_id"], order_by)
 
 
@@ -204,11 +211,11 @@ def clean_patents(
 # ---------------------------------------------------------------- inventors
 
 
-def inventor_records(
+def inventor_lines(
     raw_inventors: DataFrame, order_by: Sequence[str] = SOURCE_ORDER
 ) -> DataFrame:
-    """First line per stripped inventor id: ``inventor_id, name,
-    own_country, location_id`` plus the order columns.
+    """Every keyed inventor line: ``inventor_id, name, own_country,
+    location_id`` plus the order columns.
 
     ``name`` is the feed's full-name column if present and not missing,
     else first and last parts joined by one space, else Unknown Inventor.
@@ -226,7 +233,14 @@ def inventor_records(
         clean_text("location_id").alias("location_id"),
         *order_by,
     ).filter(F.col("inventor_id").isNotNull())
-    return dedup_first(rows, ["inventor_id"], order_by)
+    return rows
+
+
+def inventor_records(
+    raw_inventors: DataFrame, order_by: Sequence[str] = SOURCE_ORDER
+) -> DataFrame:
+    """First line per stripped inventor id (columns of :func:`inventor_lines`)."""
+    return dedup_first(inventor_lines(raw_inventors, order_by), ["inventor_id"], order_by)
 
 
 def resolve_country(records: DataFrame, locations: DataFrame) -> DataFrame:
@@ -262,12 +276,12 @@ def clean_inventors(
 # ---------------------------------------------------------------- companies
 
 
-def company_records(
+def company_lines(
     raw_assignees: DataFrame,
     order_by: Sequence[str] = SOURCE_ORDER,
     individual_fallback: bool = True,
 ) -> DataFrame:
-    """First line per stripped company id: ``company_id, name`` and order.
+    """Every keyed assignee line: ``company_id, name`` and the order.
 
     The name is the organisation, else (per row) the individual's first and
     last name, else Unknown Company.
@@ -289,6 +303,16 @@ def company_records(
         F.coalesce(clean_text("name"), fallback, F.lit(UNKNOWN_COMPANY)).alias("name"),
         *order_by,
     ).filter(F.col("company_id").isNotNull())
+    return rows
+
+
+def company_records(
+    raw_assignees: DataFrame,
+    order_by: Sequence[str] = SOURCE_ORDER,
+    individual_fallback: bool = True,
+) -> DataFrame:
+    """First line per stripped company id: ``company_id, name`` and order."""
+    rows = company_lines(raw_assignees, order_by, individual_fallback)
     return dedup_first(rows, ["company_id"], order_by)
 
 

@@ -532,3 +532,73 @@ def write_clean_csv(spark: SparkSession, folder: str) -> DataFrame:
     from grantlake.sources.clean_files import write_clean_csv as _write
 
     return _write(_t(spark, folder).clean(), run_folder(spark, "clean-csv"))
+
+
+# ------------------------------------------------------------ incremental work
+
+DEFAULT_CUTOFF = "2025-01-01 00:00:00"
+
+
+def _split_by_landing(raw: dict[str, DataFrame], cutoff: str, before: bool) -> dict[str, DataFrame]:
+    ts = F.to_timestamp(F.lit(cutoff))
+    cond = (F.col("loaded_at") < ts) if before else (F.col("loaded_at") >= ts)
+    return {feed: df.filter(cond) for feed, df in raw.items()}
+
+
+def incremental_refresh(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Two refresh runs: files landed before ``cutoff`` (UTC), then all files;
+    the second run skips what the first processed."""
+    from grantlake.plans.incremental import refresh
+    from grantlake.session import run_folder
+
+    t = _t(spark, folder)
+    root = run_folder(spark, "incremental")
+    refresh(spark, _split_by_landing(t.raw, cutoff, before=True), root)
+    return refresh(spark, t.raw, root)
+
+
+def patent_corrections_upsert(
+    spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF
+) -> DataFrame:
+    """Publish patents from lines landed before ``cutoff``, then merge the
+    later lines into that table as corrections."""
+    from grantlake.plans.incremental import correction_rows, upsert_patents
+    from grantlake.plans.publish import publish_by_year
+    from grantlake.session import run_folder
+
+    t = _t(spark, folder)
+    early = _split_by_landing(t.raw, cutoff, before=True)["patents"]
+    late = _split_by_landing(t.raw, cutoff, before=False)["patents"]
+    path = f"{run_folder(spark, 'upsert')}/patents"
+    publish_by_year(C.attach_abstracts(C.patent_records(early), t.abstracts), path)
+    return upsert_patents(spark, path, correction_rows(late, t.abstracts))
+
+
+REPEAT_INVENTORS_BY_SQL = """
+SELECT i.name AS inventor_name, count(DISTINCT r.patent_id) AS patents
+FROM {relationships} r JOIN {inventors} i ON i.inventor_id = r.inventor_id
+GROUP BY r.inventor_id, i.name
+HAVING count(DISTINCT r.patent_id) >= :min_patents
+ORDER BY patents DESC, inventor_name, r.inventor_id
+LIMIT :top_n
+"""
+
+
+def sql_query(
+    spark: SparkSession,
+    folder: str,
+    text: str = REPEAT_INVENTORS_BY_SQL,
+    args: dict | None = None,
+) -> DataFrame:
+    """Caller-supplied parameterised SQL over the four clean tables (by
+    default, inventors with at least two bridge patents)."""
+    from grantlake.plans.sql_queries import run_sql
+
+    t = _t(spark, folder)
+    tables = {
+        "patents": t.patents,
+        "inventors": t.inventors,
+        "companies": t.companies,
+        "relationships": t.relationships,
+    }
+    return run_sql(spark, tables, text, args if args is not None else {"min_patents": 2, "top_n": 10})
