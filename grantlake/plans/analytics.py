@@ -21,17 +21,19 @@ from grantlake.operators.ranking import (
     number_top_rows,
     top_k,
 )
-from grantlake.plans.sql_text import CLEAN_TABLES_SQL, ratio_sql
+from grantlake.plans.sql_text import CLEAN_TABLES_SQL, clean_sql, ratio_sql
 
 # ------------------------------------------------------------ bridge counts
 
 
 def _with_company(inv_pairs: DataFrame, comp_pairs: DataFrame) -> DataFrame:
-    return inv_pairs.join(comp_pairs.select("patent_id"), "patent_id", "left_semi")
+    # Distinct patent ids let the optimizer drop the pair-level distinct and
+    # leave the ids hash-partitioned by patent_id, as the semi join needs.
+    return inv_pairs.join(comp_pairs.select("patent_id").distinct(), "patent_id", "left_semi")
 
 
 def _with_inventor(comp_pairs: DataFrame, inv_pairs: DataFrame) -> DataFrame:
-    return comp_pairs.join(inv_pairs.select("patent_id"), "patent_id", "left_semi")
+    return comp_pairs.join(inv_pairs.select("patent_id").distinct(), "patent_id", "left_semi")
 
 
 def inventor_patent_counts(inv_pairs: DataFrame, comp_pairs: DataFrame) -> DataFrame:
@@ -485,6 +487,46 @@ def abstract_length_by_year(patents: DataFrame, lengths: DataFrame) -> DataFrame
     )
 
 
+# ------------------------------------------------------------ grant mix
+
+
+def patent_type_trends(patent_records: DataFrame) -> DataFrame:
+    """``year, patent_type, patents``: clean patents per grant year and type
+    (utility, design, plant, reissue) of each patent's first line."""
+    return (
+        patent_records.filter(F.col("year").isNotNull())
+        .groupBy("year", "patent_type")
+        .agg(F.count(F.lit(1)).alias("patents"))
+    )
+
+
+def claims_by_year(patent_records: DataFrame) -> DataFrame:
+    """``year, patents, with_claims, mean_claims, max_claims`` per grant
+    year; claim counts come from each patent's first line."""
+    return (
+        patent_records.filter(F.col("year").isNotNull())
+        .groupBy("year")
+        .agg(
+            F.count(F.lit(1)).alias("patents"),
+            F.count("num_claims").alias("with_claims"),
+            F.avg("num_claims").alias("mean_claims"),
+            F.max("num_claims").alias("max_claims"),
+        )
+    )
+
+
+def company_country_mix(relationships: DataFrame, inventors: DataFrame) -> DataFrame:
+    """``company_id, country, patent_count``: a company's distinct bridge
+    patents by the countries of the inventors on them."""
+    return (
+        relationships.join(inventors.select("inventor_id", "country"), "inventor_id")
+        .select("company_id", "country", "patent_id")
+        .distinct()
+        .groupBy("company_id", "country")
+        .agg(F.count(F.lit(1)).alias("patent_count"))
+    )
+
+
 # ------------------------------------------------------------ SQL statements
 # Plain-SQL statements of the same results over the raw tables, for tests.
 
@@ -689,3 +731,33 @@ SELECT year, count(*) AS patents, avg(length(abstract)) AS mean_length,
        CAST(max(length(abstract)) AS INTEGER) AS max_length
 FROM clean_patents WHERE year IS NOT NULL GROUP BY year
 """
+
+PATENT_TYPE_TRENDS_SQL = CLEAN_TABLES_SQL + f"""
+SELECT CAST(year(p.filing_date) AS INTEGER) AS year,
+       {clean_sql('r.patent_type')} AS patent_type, count(*) AS patents
+FROM patent_lines p
+JOIN (SELECT DISTINCT src_file, src_line, patent_type FROM raw_patents) r
+  ON r.src_file = p.src_file AND r.src_line = p.src_line
+WHERE p.filing_date IS NOT NULL
+GROUP BY 1, 2
+"""
+
+CLAIMS_BY_YEAR_SQL = CLEAN_TABLES_SQL + f"""
+, claims AS (
+  SELECT p.patent_id, CAST(year(p.filing_date) AS INTEGER) AS year,
+         CASE WHEN regexp_full_match({clean_sql('r.num_claims')}, '[0-9]{{1,6}}')
+              THEN CAST({clean_sql('r.num_claims')} AS INTEGER) END AS num_claims
+  FROM patent_lines p
+  JOIN (SELECT DISTINCT src_file, src_line, num_claims FROM raw_patents) r
+    ON r.src_file = p.src_file AND r.src_line = p.src_line
+  WHERE p.filing_date IS NOT NULL)
+SELECT year, count(*) AS patents, count(num_claims) AS with_claims,
+       avg(num_claims) AS mean_claims, max(num_claims) AS max_claims
+FROM claims GROUP BY year
+"""
+
+COMPANY_COUNTRY_MIX_SQL = CLEAN_TABLES_SQL + """
+SELECT r.company_id, i.country, count(DISTINCT r.patent_id) AS patent_count
+FROM relationships r JOIN clean_inventors i ON i.inventor_id = r.inventor_id
+GROUP BY r.company_id, i.country
+"""

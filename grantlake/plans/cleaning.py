@@ -129,18 +129,19 @@ def patent_lines(
 ) -> DataFrame:
     """Every keyed patent line, cleaned field by field (no dedup).
 
-    Columns: ``patent_id, title, filing_date, year, raw_date, inline_abstract``
-    and the order columns. ``raw_date`` is the date text exactly as
-    delivered. ``year`` comes from a source column named ``year`` if the
+    Columns: ``patent_id, title, filing_date, year, raw_date, inline_abstract,
+    patent_type, num_claims`` and the order columns. ``raw_date`` is the date
+    text exactly as delivered; ``num_claims`` is null unless it is digits. ``year`` comes from a source column named ``year`` if the
     feed has one, else from the date. Row-level only, so it also runs on a
     stream.
     """
     has_year = "year" in raw_patents.columns
+    extra = [c for c in ("patent_type", "num_claims") if c in raw_patents.columns]
     df = _conformed(
         raw_patents,
         "patents",
         ("patent_id", "title", "abstract", "filing_date") + (("year",) if has_year else ()),
-        order_by,
+        list(order_by) + extra,
     )
     date = iso_date("filing_date")
     year = (
@@ -155,11 +156,24 @@ def patent_lines(
         year.alias("year"),
         F.col("filing_date").alias("raw_date"),
         clean_text("abstract").alias("inline_abstract"),
+        _optional_text(df, "patent_type").alias("patent_type"),
+        _claims(df).alias("num_claims"),
         *order_by,
     ).filter(F.col("patent_id").isNotNull())
     return rows
 
 
+def _optional_text(raw: DataFrame, name: str):
+    return clean_text(name) if name in raw.columns else F.lit(None).cast("string")
+
+
+def _claims(raw: DataFrame):
+    if "num_claims" not in raw.columns:
+        return F.lit(None).cast("int")
+    c = clean_text("num_claims")
+    return F.when(c.rlike("^[0-9]{1,6}$"), c.cast("int"))
+
+
 def patent_records(
     raw_patents: DataFrame, order_by: Sequence[str] = SOURCE_ORDER
 ) -> DataFrame:

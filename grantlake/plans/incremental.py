@@ -39,7 +39,7 @@ STATE = {
     "locations": f"location_id string, country string, {_POS}",
     "abstracts": f"patent_id string, abstract string, {_POS}",
     "patent_records": "patent_id string, title string, filing_date date, year int, "
-    f"raw_date string, inline_abstract string, {_POS}",
+    f"raw_date string, inline_abstract string, patent_type string, num_claims int, {_POS}",
     "inventor_records": "inventor_id string, name string, own_country string, "
     f"location_id string, {_POS}",
     "companies": f"company_id string, name string, {_POS}",

@@ -602,3 +602,19 @@ def sql_query(
         "relationships": t.relationships,
     }
     return run_sql(spark, tables, text, args if args is not None else {"min_patents": 2, "top_n": 10})
+
+
+# ------------------------------------------------------------ grant mix
+
+
+def patent_type_trends(spark: SparkSession, folder: str) -> DataFrame:
+    return A.patent_type_trends(_t(spark, folder).patent_records)
+
+
+def claims_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    return A.claims_by_year(_t(spark, folder).patent_records)
+
+
+def company_country_mix(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return A.company_country_mix(t.relationships, t.inventors)

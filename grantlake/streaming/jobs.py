@@ -40,11 +40,12 @@ _POS = "src_file string, src_line bigint"
 ABSTRACT_STATE = f"patent_id string, abstract string, {_POS}"
 RECORD_STATE = (
     "patent_id string, title string, filing_date date, year int, raw_date string, "
-    f"inline_abstract string, {_POS}"
+    f"inline_abstract string, patent_type string, num_claims int, {_POS}"
 )
 CLEAN_PATENTS = "patent_id string, title string, abstract string, filing_date date, year int"
 RECORD_COLUMNS = [
-    "patent_id", "title", "filing_date", "year", "raw_date", "inline_abstract", *ORDER
+    "patent_id", "title", "filing_date", "year", "raw_date", "inline_abstract",
+    "patent_type", "num_claims", *ORDER,
 ]
 CLEAN_COLUMNS = ["patent_id", "title", "abstract", "filing_date", "year"]
 
@@ -103,6 +104,8 @@ _PATENT_STREAM_COLS = {
     "year": "int",
     "raw_date": "string",
     "inline_abstract": "string",
+    "patent_type": "string",
+    "num_claims": "int",
     "abstract": "string",
     "src_file": "string",
     "src_line": "bigint",
