@@ -761,3 +761,22 @@ SELECT r.company_id, i.country, count(DISTINCT r.patent_id) AS patent_count
 FROM relationships r JOIN clean_inventors i ON i.inventor_id = r.inventor_id
 GROUP BY r.company_id, i.country
 """
+
+LENGTH_HISTOGRAM_SQL = CLEAN_TABLES_SQL + """
+, lengths AS (SELECT CAST(length(abstract) AS BIGINT) AS x FROM clean_patents),
+stats AS (
+  SELECT min(x) AS lo, max(x) AS hi, count(*) AS n FROM lengths),
+span AS (
+  SELECT CASE WHEN lo = hi THEN 2 * lo - 1 ELSE 2 * lo END AS lo2,
+         CASE WHEN lo = hi THEN 2 ELSE 2 * (hi - lo) END AS span2,
+         CASE WHEN lo = hi THEN lo - 0.5 ELSE CAST(lo AS DOUBLE) END AS start,
+         CASE WHEN lo = hi THEN 1.0 ELSE CAST(hi - lo AS DOUBLE) END / 50 AS width, n
+  FROM stats WHERE n > 0),
+binned AS (
+  SELECT least(((2 * x - lo2) * 50) // span2, 49) AS bin, count(*) AS n
+  FROM lengths, span GROUP BY 1),
+bins AS (SELECT CAST(range AS BIGINT) AS bin FROM range(50))
+SELECT CAST(b.bin AS INTEGER) AS bin, start + b.bin * width AS bin_start,
+       start + (b.bin + 1) * width AS bin_end, CAST(coalesce(c.n, 0) AS BIGINT) AS n
+FROM bins b CROSS JOIN span LEFT JOIN binned c ON c.bin = b.bin
+"""

@@ -24,7 +24,7 @@ from grantlake.schemas import (
     REQUIRED_COLUMNS,
     SOURCE_ORDER,
 )
-from grantlake.plans.sql_text import CLEAN_TABLES_SQL, clean_sql
+from grantlake.plans.sql_text import CLEAN_TABLES_SQL, clean_sql, missing_sql
 
 # Feed name used in profiles for each raw table.
 FEED_OF_TABLE = {
@@ -429,3 +429,32 @@ UNUSABLE_DATES_SQL = CLEAN_TABLES_SQL + """
 SELECT patent_id, raw_date FROM patent_lines WHERE filing_date IS NULL
 """
 
+
+# Delivery headers of each raw table, in file order.
+FEED_HEADERS = {
+    "raw_patents": (
+        "patent_id", "patent_type", "patent_date", "patent_title", "wipo_kind", "num_claims",
+    ),
+    "raw_abstracts": ("patent_id", "patent_abstract"),
+    "raw_inventors": (
+        "patent_id", "inventor_sequence", "inventor_id", "disambig_inventor_name_first",
+        "disambig_inventor_name_last", "location_id",
+    ),
+    "raw_assignees": (
+        "patent_id", "assignee_sequence", "assignee_id", "assignee_type",
+        "disambig_assignee_individual_name_first", "disambig_assignee_individual_name_last",
+        "disambig_assignee_organization",
+    ),
+    "raw_locations": (
+        "location_id", "disambig_city", "disambig_state", "disambig_country", "latitude",
+        "longitude",
+    ),
+}
+
+MISSING_VALUES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column, "
+    f"count(*) FILTER (WHERE {missing_sql(c, ('NA',) if c in COUNTRY_COLUMNS else ())}) AS missing "
+    f"FROM {t}"
+    for t, cols in FEED_HEADERS.items()
+    for c in cols
+)

@@ -22,6 +22,7 @@ from grantlake.plans import analytics as A
 from grantlake.plans import cleaning as C
 from grantlake.plans.publish import PUBLISHED, conform, publish_tables, read_published
 from grantlake.plans.reports import patent_report, write_report_csvs, write_report_json
+from grantlake.plans.sql_text import CLEAN_TABLES_SQL
 from grantlake.plans.tables import PatentTables, read_raw_feeds
 from grantlake.schemas import SOURCE_ORDER
 
@@ -280,3 +281,66 @@ __all__ = [
     "relationships_build",
     "write_clean_tables",
 ]
+
+
+# ------------------------------------------------------------ SQL statements
+
+
+HEAD_ROWS_SQL = CLEAN_TABLES_SQL + """
+, firsts AS (
+  SELECT 'patents' AS table_name, patent_id AS row_key, title AS label, src_file, src_line
+  FROM patent_lines
+  UNION ALL SELECT 'inventors', inventor_id,
+         CASE WHEN full_name = '' THEN 'Unknown Inventor' ELSE full_name END, src_file, src_line
+  FROM inventor_lines
+  UNION ALL SELECT 'companies', company_id,
+         coalesce(org, CASE WHEN person <> '' THEN person END, 'Unknown Company'), src_file, src_line
+  FROM company_lines
+  UNION ALL SELECT 'locations', location_id, country, src_file, src_line FROM clean_locations),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY table_name ORDER BY src_file, src_line, row_key) AS position
+  FROM firsts)
+SELECT table_name, CAST(position AS INTEGER) AS position, row_key, label FROM ranked WHERE position <= 5
+"""
+
+PUBLISHED_COUNTS_SQL = CLEAN_TABLES_SQL + """
+SELECT 'patents' AS table_name, count(*) AS row_count FROM clean_patents
+UNION ALL SELECT 'inventors', count(*) FROM clean_inventors
+UNION ALL SELECT 'companies', count(*) FROM clean_companies
+UNION ALL SELECT 'relationships', count(*) FROM relationships
+"""
+
+PATENTS_BY_YEAR_SQL = CLEAN_TABLES_SQL + """
+SELECT year, count(*) AS row_count FROM clean_patents GROUP BY year
+"""
+
+CLEAN_FILE_COUNTS_SQL = CLEAN_TABLES_SQL + """
+SELECT 'clean_locations' AS table_name, count(*) AS row_count FROM clean_locations
+UNION ALL SELECT 'clean_patents', count(*) FROM clean_patents
+UNION ALL SELECT 'clean_inventors', count(*) FROM clean_inventors
+UNION ALL SELECT 'clean_companies', count(*) FROM clean_companies
+UNION ALL SELECT 'clean_relationships', count(*) FROM relationships
+"""
+
+CLEAN_READ_COUNTS_SQL = CLEAN_TABLES_SQL + """
+SELECT 'patents' AS table_name, count(*) AS row_count FROM clean_patents
+UNION ALL SELECT 'inventors', count(*) FROM clean_inventors
+UNION ALL SELECT 'companies', count(*) FROM clean_companies
+UNION ALL SELECT 'relationships', count(*) FROM relationships
+UNION ALL SELECT 'locations', count(*) FROM clean_locations
+UNION ALL SELECT 'years', count(*) FROM clean_patents
+"""
+
+REPORT_FILE_COUNTS_SQL = CLEAN_TABLES_SQL + """
+SELECT 'top_inventors.csv' AS file_name,
+       least(10, (SELECT count(DISTINCT r.inventor_id) FROM relationships r
+                  JOIN clean_inventors i ON i.inventor_id = r.inventor_id)) AS row_count
+UNION ALL SELECT 'top_companies.csv',
+       least(10, (SELECT count(DISTINCT r.company_id) FROM relationships r
+                  JOIN clean_companies c ON c.company_id = r.company_id))
+UNION ALL SELECT 'country_trends.csv',
+       (SELECT count(DISTINCT i.country) FROM relationships r
+        JOIN clean_inventors i ON i.inventor_id = r.inventor_id)
+UNION ALL SELECT 'trends_over_time.csv',
+       (SELECT count(DISTINCT year) FROM clean_patents WHERE year IS NOT NULL)
+"""

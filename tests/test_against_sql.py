@@ -13,6 +13,7 @@ from grantlake.plans import analytics as A
 from grantlake.plans import audits as U
 from grantlake.plans import cleaning as C
 from grantlake.plans import incremental as I
+from grantlake.plans import jobs as J
 from grantlake.plans import reports as R
 from tests.conftest import as_bag, duck_for
 
@@ -71,6 +72,18 @@ CASES = {
     "patent_corrections_upsert": (q.patent_corrections_upsert, I.CORRECTED_PATENTS_SQL),
     "relationships_build_run": (q.relationships_build_run, C.RELATIONSHIPS_SQL),
     "sql_query": (q.sql_query, A.REPEAT_INVENTORS_SQL),
+    "patent_type_trends": (q.patent_type_trends, A.PATENT_TYPE_TRENDS_SQL),
+    "claims_by_year": (q.claims_by_year, A.CLAIMS_BY_YEAR_SQL),
+    "company_country_mix": (q.company_country_mix, A.COMPANY_COUNTRY_MIX_SQL),
+    "length_histogram": (q.length_histogram, A.LENGTH_HISTOGRAM_SQL),
+    "normalize_nulls": (q.normalize_nulls, U.MISSING_VALUES_SQL),
+    "head_rows": (q.head_rows, J.HEAD_ROWS_SQL),
+    "publish_tables": (q.publish_tables, J.PUBLISHED_COUNTS_SQL),
+    "load_and_analyze_run": (q.load_and_analyze_run, J.PUBLISHED_COUNTS_SQL),
+    "publish_patents_by_year": (q.publish_patents_by_year, J.PATENTS_BY_YEAR_SQL),
+    "write_clean_csv": (q.write_clean_csv, J.CLEAN_FILE_COUNTS_SQL),
+    "write_report_csvs": (q.write_report_csvs, J.REPORT_FILE_COUNTS_SQL),
+    "dashboard_refresh": (q.dashboard_refresh, A.SUMMARY_STATS_SQL),
 }
 
 SCALES = ("sf0.001", "odd")
