@@ -142,7 +142,12 @@ def join_details(
     companies: DataFrame,
     limit: int = 100,
 ) -> DataFrame:
-    """The first ``limit`` fully named bridge rows, newest years first."""
+    """The first ``limit`` fully named bridge rows, newest years first.
+
+    Order: year descending (nulls last), patent, inventor, company. This
+    form joins the whole relationships table; :func:`join_details_from_pairs`
+    gives the same rows without expanding the bridge.
+    """
     rows = (
         relationships.join(patents.select("patent_id", "title", "year"), "patent_id")
         .join(
@@ -154,17 +159,70 @@ def join_details(
             "company_id",
         )
     )
-    order = [
+    return top_k(rows, limit, _detail_order()).select(
+        "patent_id", "title", "year", "inventor_name", "company_name"
+    )
+
+
+def _detail_order():
+    return [
         F.col("year").desc_nulls_last(),
         F.asc("patent_id"),
         F.asc("inventor_id"),
         F.asc("company_id"),
     ]
-    return top_k(rows, limit, order).select(
+
+
+def join_details_from_pairs(
+    inv_pairs: DataFrame,
+    comp_pairs: DataFrame,
+    patents: DataFrame,
+    inventors: DataFrame,
+    companies: DataFrame,
+    limit: int = 100,
+) -> DataFrame:
+    """:func:`join_details` computed from the pair sets.
+
+    Every patent contributes at least one row, so the first ``limit`` rows
+    come from the first ``limit`` eligible patents in (year, id) order. A
+    patent is eligible when it is a clean patent with an inventor pair whose
+    inventor is known and a company pair whose company is known; that test
+    runs on the pairs, never on the m x n bridge. Only the chosen patents'
+    pairs (bounded by ``limit`` patents) are expanded and named.
+    """
+    named_inv = inv_pairs.join(inventors.select("inventor_id"), "inventor_id", "left_semi")
+    named_comp = comp_pairs.join(companies.select("company_id"), "company_id", "left_semi")
+    eligible = (
+        patents.select("patent_id", "title", "year")
+        .join(named_inv.select("patent_id").distinct(), "patent_id", "left_semi")
+        .join(named_comp.select("patent_id").distinct(), "patent_id", "left_semi")
+    )
+    chosen = top_k(eligible, limit, [F.col("year").desc_nulls_last(), F.asc("patent_id")])
+    ids = F.broadcast(chosen.select("patent_id"))
+    inv_rows = label_few(named_inv.join(ids, "patent_id", "left_semi"), inventors, "inventor_id", ["name"])
+    comp_rows = label_few(
+        named_comp.join(ids, "patent_id", "left_semi"), companies, "company_id", ["name"]
+    )
+    rows = (
+        inv_rows.withColumnRenamed("name", "inventor_name")
+        .join(comp_rows.withColumnRenamed("name", "company_name"), "patent_id")
+        .join(F.broadcast(chosen), "patent_id")
+    )
+    return top_k(rows, limit, _detail_order()).select(
         "patent_id", "title", "year", "inventor_name", "company_name"
     )
 
 
+def bridge_row_count(inv_pairs: DataFrame, comp_pairs: DataFrame) -> DataFrame:
+    """One row, ``value``: the number of bridge rows, the sum over patents
+    of inventors times companies, computed from per-patent pair counts."""
+    m = inv_pairs.groupBy("patent_id").agg(F.count(F.lit(1)).alias("_m"))
+    k = comp_pairs.groupBy("patent_id").agg(F.count(F.lit(1)).alias("_k"))
+    return m.join(k, "patent_id").agg(
+        F.coalesce(F.sum(F.col("_m") * F.col("_k")), F.lit(0)).cast("long").alias("value")
+    )
+
+
 def repeat_inventors(
     counts: DataFrame, inventors: DataFrame, top_n: int = 10, min_patents: int = 2
 ) -> DataFrame:
@@ -242,20 +300,21 @@ def summary_stats(
     patents: DataFrame,
     inventors: DataFrame,
     companies: DataFrame,
-    relationships: DataFrame,
+    relationships: DataFrame | None = None,
+    relationships_rows: DataFrame | None = None,
 ) -> DataFrame:
-    """``metric, value``: row counts of the four clean tables."""
+    """``metric, value``: row counts of the four clean tables.
+
+    ``relationships_rows`` (one row, ``value``) may replace the
+    relationships table, e.g. :func:`bridge_row_count`.
+    """
+    if relationships_rows is None:
+        relationships_rows = relationships.agg(F.count(F.lit(1)).alias("value"))
     parts = [
-        df.agg(F.count(F.lit(1)).alias("value")).select(
-            F.lit(name).alias("metric"), "value"
-        )
-        for name, df in (
-            ("patents", patents),
-            ("inventors", inventors),
-            ("companies", companies),
-            ("relationships", relationships),
-        )
+        df.agg(F.count(F.lit(1)).alias("value")).select(F.lit(name).alias("metric"), "value")
+        for name, df in (("patents", patents), ("inventors", inventors), ("companies", companies))
     ]
+    parts.append(relationships_rows.select(F.lit("relationships").alias("metric"), "value"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -338,10 +397,18 @@ def approx_country_counts(
 
 
 def approx_company_leaders(
-    relationships: DataFrame, companies: DataFrame, n: int = 15, rsd: float = 0.01
+    comp_pairs: DataFrame,
+    inv_pairs: DataFrame,
+    companies: DataFrame,
+    n: int = 15,
+    rsd: float = 0.01,
 ) -> DataFrame:
-    """``company_id, patent_count, name``: leaders by estimated patents."""
-    est = relationships.groupBy("company_id").agg(
+    """``company_id, patent_count, name``: leaders by estimated patents.
+
+    Each company's bridge patents are estimated with a HyperLogLog++ sketch
+    per task, merged per company; the top rows are named afterwards.
+    """
+    est = _with_inventor(comp_pairs, inv_pairs).groupBy("company_id").agg(
         F.approx_count_distinct("patent_id", rsd).cast("long").alias("patent_count")
     )
     top = top_k(est, n, [F.desc("patent_count"), F.asc("company_id")])

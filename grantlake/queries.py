@@ -127,7 +127,9 @@ def trends_over_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def join_details(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return A.join_details(t.relationships, t.patent_records, t.inventors, t.companies)
+    return A.join_details_from_pairs(
+        t.inventor_pairs, t.company_pairs, t.patent_records, t.inventors, t.companies
+    )
 
 
 def repeat_inventors(spark: SparkSession, folder: str, top_n: int = 10) -> DataFrame:
@@ -159,7 +161,12 @@ def sort_all(spark: SparkSession, folder: str) -> DataFrame:
 
 def summary_stats(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return A.summary_stats(t.patent_records, t.inventor_records, t.company_records, t.relationships)
+    return A.summary_stats(
+        t.patent_records,
+        t.inventor_records,
+        t.company_records,
+        relationships_rows=A.bridge_row_count(t.inventor_pairs, t.company_pairs),
+    )
 
 
 def recent_years(spark: SparkSession, folder: str, n: int = 15) -> DataFrame:
@@ -216,7 +223,7 @@ def approx_country_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_company_leaders(spark: SparkSession, folder: str, n: int = 15) -> DataFrame:
     t = _t(spark, folder)
-    return A.approx_company_leaders(t.relationships, t.companies, n)
+    return A.approx_company_leaders(t.company_pairs, t.inventor_pairs, t.companies, n)
 
 
 def company_year_trends(spark: SparkSession, folder: str) -> DataFrame:

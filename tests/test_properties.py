@@ -163,3 +163,18 @@ def test_quantiles_within_rank_tolerance(spark, odd):
         hi = n - xs[::-1].index(r.length)
         target = r.p * n
         assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+def test_join_details_from_pairs_equals_the_bridge_join(spark, odd):
+    t = PatentTables.from_folder(spark, odd)
+    for limit in (1, 7, 100, 100000):
+        fast = A.join_details_from_pairs(
+            t.inventor_pairs, t.company_pairs, t.patent_records, t.inventors, t.companies, limit
+        )
+        slow = A.join_details(t.relationships, t.patent_records, t.inventors, t.companies, limit)
+        assert [tuple(r) for r in fast.collect()] == [tuple(r) for r in slow.collect()]
+
+
+def test_bridge_row_count(spark, odd):
+    t = PatentTables.from_folder(spark, odd)
+    assert A.bridge_row_count(t.inventor_pairs, t.company_pairs).first().value == t.relationships.count()
