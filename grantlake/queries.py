@@ -543,7 +543,8 @@ def write_clean_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------ incremental work
 
-DEFAULT_CUTOFF = "2025-01-01 00:00:00"
+# Landing-time cutoff, an instant in UTC whatever the session time zone.
+DEFAULT_CUTOFF = "2025-01-01 00:00:00Z"
 
 
 def _split_by_landing(raw: dict[str, DataFrame], cutoff: str, before: bool) -> dict[str, DataFrame]:
