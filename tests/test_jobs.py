@@ -161,3 +161,44 @@ def test_streams_match_batch(spark, data_root, scratch):
     got = S.first_line_counts_stream(spark, f"{scratch}/patents", pat_s, "year", f"{scratch}/s5", f"{scratch}/c5", 40)
     want = q.trends_over_time(spark, folder)
     assert as_bag(got.collect()) == as_bag(want.collect())
+
+
+def test_streams_resume_after_a_stop(spark, data_root, scratch):
+    """Files land in two waves; the second run resumes from the checkpoint
+    and the result equals the batch tables, with no repeated triple."""
+    folder = os.path.join(data_root, "sf0.001")
+    t = PatentTables.from_folder(spark, folder)
+    for table in ("raw_inventors", "raw_assignees", "raw_patents"):
+        raw = spark.read.parquet(os.path.join(folder, f"{table}.parquet"))
+        files = sorted(r.src_file for r in raw.select("src_file").distinct().collect())
+        half = set(files[::2])
+        wave1 = raw.filter(F.col("src_file").isin(list(half)))
+        wave1.write.partitionBy("src_file").parquet(f"{scratch}/{table}")
+    from pyspark.sql import types as T
+
+    def schema(table):
+        raw = spark.read.parquet(os.path.join(folder, f"{table}.parquet"))
+        return T.StructType([f for f in raw.schema.fields if f.name != "src_file"] + [T.StructField("src_file", T.StringType())])
+
+    def run():
+        bridge = S.bridge_stream(
+            spark, f"{scratch}/raw_inventors", schema("raw_inventors"), f"{scratch}/raw_assignees",
+            schema("raw_assignees"), f"{scratch}/bridge", f"{scratch}/bridge_ckpt", 30,
+        )
+        trends = S.first_line_counts_stream(
+            spark, f"{scratch}/raw_patents", schema("raw_patents"), "year", f"{scratch}/trends",
+            f"{scratch}/trends_ckpt", 30,
+        )
+        return bridge, trends
+
+    run()
+    for table in ("raw_inventors", "raw_assignees", "raw_patents"):
+        raw = spark.read.parquet(os.path.join(folder, f"{table}.parquet"))
+        done = {r.src_file for r in spark.read.parquet(f"{scratch}/{table}").select("src_file").distinct().collect()}
+        raw.filter(~F.col("src_file").isin(list(done))).write.mode("append").partitionBy("src_file").parquet(
+            f"{scratch}/{table}"
+        )
+    bridge, trends = run()
+    assert bridge.count() == bridge.distinct().count()
+    assert as_bag(bridge.collect()) == as_bag(t.relationships.collect())
+    assert as_bag(trends.collect()) == as_bag(q.trends_over_time(spark, folder).collect())
