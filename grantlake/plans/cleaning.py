@@ -182,6 +182,19 @@ def patent_records(
     return dedup_first(patent_lines(raw_patents, order_by), ["patent_id"], order_by)
 
 
+def patent_ids(raw_patents: DataFrame) -> DataFrame:
+    """``patent_id``: the distinct stripped ids of keyed patent lines, i.e.
+    the keys of the clean patents table."""
+    df = standardize_columns(raw_patents, COLUMN_ALIASES["patents"], passthrough=LANDING_COLUMNS)
+    if "patent_id" not in df.columns:
+        return raw_patents.sparkSession.createDataFrame([], "patent_id string")
+    return (
+        df.select(clean_text("patent_id").alias("patent_id"))
+        .filter(F.col("patent_id").isNotNull())
+        .distinct()
+    )
+
+
 def attach_abstracts(
     patents: DataFrame, abstracts: DataFrame, keep_inline: bool = True
 ) -> DataFrame:

@@ -91,6 +91,11 @@ class PatentTables:
     def patent_records(self) -> DataFrame:
         return cleaning.patent_records(self.raw["patents"], self.order_by)
 
+    @cached_property
+    def patent_ids(self) -> DataFrame:
+        """Distinct clean patent ids (one hash aggregate, no row picking)."""
+        return cleaning.patent_ids(self.raw["patents"])
+
     @cached_property
     def patents(self) -> DataFrame:
         return cleaning.attach_abstracts(self.patent_records, self.abstracts).select(

@@ -104,7 +104,7 @@ def resolve_country(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def total_patents(spark: SparkSession, folder: str) -> DataFrame:
-    return A.total_patents(_t(spark, folder).patent_records)
+    return A.total_patents(_t(spark, folder).patent_ids)
 
 
 def top_inventors(spark: SparkSession, folder: str, top_n: int = 10) -> DataFrame:
@@ -189,7 +189,7 @@ def country_leaders(spark: SparkSession, folder: str, n: int = 15) -> DataFrame:
 
 def country_share(spark: SparkSession, folder: str, top_n: int = 10) -> DataFrame:
     t = _t(spark, folder)
-    return A.country_share(A.top_countries(_country_pairs(t)), t.patent_records, top_n)
+    return A.country_share(A.top_countries(_country_pairs(t)), t.patent_ids, top_n)
 
 
 def abstract_lengths(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,7 +248,7 @@ def bridge_fanout(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
 
 def feed_orphans(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return A.feed_orphans(t.patent_records, t.abstracts, t.inventor_pairs, t.company_pairs)
+    return A.feed_orphans(t.patent_ids, t.abstracts, t.inventor_pairs, t.company_pairs)
 
 
 def abstract_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -382,11 +382,11 @@ def unusable_dates(spark: SparkSession, folder: str) -> DataFrame:
 def _report_inputs(t: PatentTables, top_n: int):
     countries = A.top_countries(_country_pairs(t))
     return (
-        A.total_patents(t.patent_records),
+        A.total_patents(t.patent_ids),
         A.top_inventors(_inv_counts(t), t.inventors, top_n),
         A.top_companies(_comp_counts(t), t.companies, top_n),
         countries,
-        A.country_share(countries, t.patent_records, top_n, keep_count=True),
+        A.country_share(countries, t.patent_ids, top_n, keep_count=True),
     )
 
 
