@@ -188,25 +188,23 @@ def join_details_from_pairs(
     patent is eligible when it is a clean patent with an inventor pair whose
     inventor is known and a company pair whose company is known; that test
     runs on the pairs, never on the m x n bridge. Only the chosen patents'
-    pairs (bounded by ``limit`` patents) are expanded and named.
+    pairs are expanded.
     """
-    named_inv = inv_pairs.join(inventors.select("inventor_id"), "inventor_id", "left_semi")
-    named_comp = comp_pairs.join(companies.select("company_id"), "company_id", "left_semi")
+    inv_names = inventors.select("inventor_id", F.col("name").alias("inventor_name"))
+    comp_names = companies.select("company_id", F.col("name").alias("company_name"))
+    named_inv = inv_pairs.join(inv_names, "inventor_id")
+    named_comp = comp_pairs.join(comp_names, "company_id")
     eligible = (
         patents.select("patent_id", "title", "year")
         .join(named_inv.select("patent_id").distinct(), "patent_id", "left_semi")
         .join(named_comp.select("patent_id").distinct(), "patent_id", "left_semi")
     )
     chosen = top_k(eligible, limit, [F.col("year").desc_nulls_last(), F.asc("patent_id")])
-    ids = F.broadcast(chosen.select("patent_id"))
-    inv_rows = label_few(named_inv.join(ids, "patent_id", "left_semi"), inventors, "inventor_id", ["name"])
-    comp_rows = label_few(
-        named_comp.join(ids, "patent_id", "left_semi"), companies, "company_id", ["name"]
-    )
+    # ``chosen`` has at most ``limit`` rows; the joins below only touch the
+    # pairs of those patents, and adaptive execution broadcasts by size.
     rows = (
-        inv_rows.withColumnRenamed("name", "inventor_name")
-        .join(comp_rows.withColumnRenamed("name", "company_name"), "patent_id")
-        .join(F.broadcast(chosen), "patent_id")
+        named_inv.join(chosen, "patent_id")
+        .join(named_comp, "patent_id")
     )
     return top_k(rows, limit, _detail_order()).select(
         "patent_id", "title", "year", "inventor_name", "company_name"
