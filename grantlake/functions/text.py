@@ -82,12 +82,19 @@ def full_name(first: Column | str, last: Column | str) -> Column:
     return strip(F.concat(part(first), F.lit(" "), part(last)))
 
 
-def iso_date(c: Column | str) -> Column:
-    """Parse a stripped ``yyyy-mm-dd`` value naming a real date; else null."""
+def iso_date(c: Column | str, formats: tuple[str, ...] = ()) -> Column:
+    """Parse a stripped ``yyyy-mm-dd`` value naming a real date; else null.
+
+    ``formats`` adds further Spark datetime patterns (e.g. ``MM/dd/yyyy``)
+    tried in order when the value is not an ISO date.
+    """
     s = strip(c)
-    return F.when(
+    parsed = F.when(
         s.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(s, "yyyy-MM-dd")
     )
+    if formats:
+        parsed = F.coalesce(parsed, *[F.try_to_date(s, fmt) for fmt in formats])
+    return parsed
 
 
 def round_ratio(num: Column | str, den: Column | str, places: int = 4) -> Column:

@@ -580,6 +580,20 @@ def claims_by_year(patent_records: DataFrame) -> DataFrame:
     )
 
 
+def inventor_first_year(
+    inv_pairs: DataFrame, comp_pairs: DataFrame, patents: DataFrame
+) -> DataFrame:
+    """``year, inventors``: inventors whose earliest bridge patent (by grant
+    year) falls in that year, the inflow of new inventors."""
+    firsts = (
+        _with_company(inv_pairs, comp_pairs)
+        .join(patents.select("patent_id", "year").filter(F.col("year").isNotNull()), "patent_id")
+        .groupBy("inventor_id")
+        .agg(F.min("year").alias("year"))
+    )
+    return firsts.groupBy("year").agg(F.count(F.lit(1)).alias("inventors"))
+
+
 def company_country_mix(relationships: DataFrame, inventors: DataFrame) -> DataFrame:
     """``company_id, country, patent_count``: a company's distinct bridge
     patents by the countries of the inventors on them."""
@@ -845,3 +859,11 @@ SELECT CAST(b.bin AS INTEGER) AS bin, start + b.bin * width AS bin_start,
        start + (b.bin + 1) * width AS bin_end, CAST(coalesce(c.n, 0) AS BIGINT) AS n
 FROM bins b CROSS JOIN span LEFT JOIN binned c ON c.bin = b.bin
 """
+
+INVENTOR_FIRST_YEAR_SQL = CLEAN_TABLES_SQL + """
+, firsts AS (
+  SELECT r.inventor_id, min(p.year) AS year
+  FROM relationships r JOIN clean_patents p ON p.patent_id = r.patent_id
+  WHERE p.year IS NOT NULL GROUP BY r.inventor_id)
+SELECT year, count(*) AS inventors FROM firsts GROUP BY year
+"""

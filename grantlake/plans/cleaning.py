@@ -125,13 +125,16 @@ def abstract_length_lookup(
 
 
 def patent_lines(
-    raw_patents: DataFrame, order_by: Sequence[str] = SOURCE_ORDER
+    raw_patents: DataFrame,
+    order_by: Sequence[str] = SOURCE_ORDER,
+    date_formats: tuple[str, ...] = (),
 ) -> DataFrame:
     """Every keyed patent line, cleaned field by field (no dedup).
 
     Columns: ``patent_id, title, filing_date, year, raw_date, inline_abstract,
     patent_type, num_claims`` and the order columns. ``raw_date`` is the date
-    text exactly as delivered; ``num_claims`` is null unless it is digits. ``year`` comes from a source column named ``year`` if the
+    text exactly as delivered; ``num_claims`` is null unless it is digits.
+    ``date_formats`` lists extra date patterns accepted besides ISO dates. ``year`` comes from a source column named ``year`` if the
     feed has one, else from the date. Row-level only, so it also runs on a
     stream.
     """
@@ -143,7 +146,7 @@ def patent_lines(
         ("patent_id", "title", "abstract", "filing_date") + (("year",) if has_year else ()),
         list(order_by) + extra,
     )
-    date = iso_date("filing_date")
+    date = iso_date("filing_date", date_formats)
     year = (
         clean_text("year").try_cast("double").try_cast("int")
         if has_year
@@ -175,11 +178,14 @@ def _claims(raw: DataFrame):
 
 
 def patent_records(
-    raw_patents: DataFrame, order_by: Sequence[str] = SOURCE_ORDER
+    raw_patents: DataFrame,
+    order_by: Sequence[str] = SOURCE_ORDER,
+    date_formats: tuple[str, ...] = (),
 ) -> DataFrame:
     """First line per stripped patent id, before abstracts are attached
     (columns of :func:`patent_lines`)."""
-    return dedup_first(patent_lines(raw_patents, order_by), ["patent_id"], order_by)
+    lines = patent_lines(raw_patents, order_by, date_formats)
+    return dedup_first(lines, ["patent_id"], order_by)
 
 
 def patent_ids(raw_patents: DataFrame) -> DataFrame:
@@ -223,13 +229,14 @@ def clean_patents(
     raw_patents: DataFrame,
     abstracts: DataFrame,
     order_by: Sequence[str] = SOURCE_ORDER,
+    date_formats: tuple[str, ...] = (),
 ) -> DataFrame:
     """``patent_id, title, abstract, filing_date, year``, one row per id.
 
     The first line in source order supplies every patent field; later
     corrections are ignored. ``abstracts`` is :func:`clean_abstracts`.
     """
-    recs = patent_records(raw_patents, order_by)
+    recs = patent_records(raw_patents, order_by, date_formats)
     return attach_abstracts(recs, abstracts).select(
         "patent_id", "title", "abstract", "filing_date", "year"
     )

@@ -626,3 +626,8 @@ def claims_by_year(spark: SparkSession, folder: str) -> DataFrame:
 def company_country_mix(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return A.company_country_mix(t.relationships, t.inventors)
+
+
+def inventor_first_year(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return A.inventor_first_year(t.inventor_pairs, t.company_pairs, t.patent_records)

@@ -82,3 +82,9 @@ def test_round_ratio_matches_exact_fractions(spark, a, b):
 def test_thousands(spark):
     df = spark.createDataFrame([(12058,), (0,), (1234567,)], "n long")
     assert [r.d for r in df.select(thousands("n").alias("d")).collect()] == ["12,058", "0", "1,234,567"]
+
+
+def test_iso_date_accepts_extra_formats(spark):
+    df = spark.createDataFrame([("12/03/2019",), ("2019-03-05",), ("20190305",)], "v string")
+    got = [r.d for r in df.select(iso_date("v", ("MM/dd/yyyy", "yyyyMMdd")).alias("d")).collect()]
+    assert got == [datetime.date(2019, 12, 3), datetime.date(2019, 3, 5), datetime.date(2019, 3, 5)]
