@@ -48,9 +48,36 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Literal columns reused across expressions, one set per Spark context.
+_LITERALS: dict[tuple, Column] = {}
+
+
+def _literal(key: tuple, build) -> Column:
+    from pyspark import SparkContext
+
+    ctx = id(SparkContext._active_spark_context)
+    k = (ctx, *key)
+    if k not in _LITERALS:
+        _LITERALS[k] = build()
+    return _LITERALS[k]
+
+
+def _whitespace() -> Column:
+    return _literal(("ws",), lambda: F.lit(WHITESPACE))
+
+
+def _tokens(keep: tuple[str, ...]) -> Column:
+    tokens = [t for t in NULL_TOKENS if t not in keep]
+    return _literal(("tokens", keep), lambda: F.array(*[F.lit(t) for t in tokens]))
+
+
 def strip(c: Column | str) -> Column:
     """Remove leading and trailing Unicode white space."""
-    return F.btrim(_col(c).cast("string"), F.lit(WHITESPACE))
+    return F.btrim(_col(c).cast("string"), _whitespace())
+
+
+def _missing_stripped(s: Column, keep: tuple[str, ...]) -> Column:
+    return s.isNull() | (s == F.lit("")) | F.array_contains(_tokens(keep), s)
 
 
 def is_missing(c: Column | str, keep: tuple[str, ...] = ()) -> Column:
@@ -59,14 +86,13 @@ def is_missing(c: Column | str, keep: tuple[str, ...] = ()) -> Column:
     ``keep`` lists tokens that are real values for this column, such as
     ``NA`` (Namibia) in a country column.
     """
-    tokens = [t for t in NULL_TOKENS if t not in keep]
-    s = strip(c)
-    return s.isNull() | (s == F.lit("")) | s.isin(tokens)
+    return _missing_stripped(strip(c), tuple(keep))
 
 
 def clean_text(c: Column | str, keep: tuple[str, ...] = ()) -> Column:
     """Stripped value, or null when the value is missing."""
-    return F.when(~is_missing(c, keep), strip(c))
+    s = strip(c)
+    return F.when(~_missing_stripped(s, tuple(keep)), s)
 
 
 def full_name(first: Column | str, last: Column | str) -> Column:

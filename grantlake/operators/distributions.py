@@ -14,23 +14,45 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _stats(df: DataFrame, value: str):
-    stats = df.agg(
-        F.min(value).alias("lo"),
-        F.max(value).alias("hi"),
-        F.count(value).alias("n"),
-        F.stddev_samp(value).alias("s"),
-    )
+def value_weights(df: DataFrame, value: str) -> DataFrame:
+    """``_v, _w``: each distinct non-null value with its multiplicity.
+
+    Partial aggregation shrinks every task's rows to one per distinct value
+    before the shuffle, and all statistics below read only this table, so
+    the input is computed and shuffled once.
+    """
     return (
-        stats.select("lo").scalar(),
-        stats.select("hi").scalar(),
-        stats.select("n").scalar(),
-        stats.select("s").scalar(),
+        df.filter(F.col(value).isNotNull())
+        .groupBy(F.col(value).alias("_v"))
+        .agg(F.count(F.lit(1)).alias("_w"))
+    )
+
+
+def _stats(weights: DataFrame) -> DataFrame:
+    """One row: ``lo, hi, n`` and the sample standard deviation ``s``.
+
+    The variance is ``(n S2 - S1^2) / (n (n - 1))`` with ``S1 = sum w v`` and
+    ``S2 = sum w v^2``; for integer values the sums are exact 38-digit
+    decimals, so there is no cancellation error.
+    """
+    v = F.col("_v").cast("decimal(38,0)")
+    w = F.col("_w").cast("decimal(38,0)")
+    sums = weights.agg(
+        F.min("_v").alias("lo"),
+        F.max("_v").alias("hi"),
+        F.sum("_w").alias("n"),
+        F.sum(w * v).alias("s1"),
+        F.sum(w * v * v).alias("s2"),
+    )
+    n = F.col("n")
+    var = (n.cast("decimal(38,0)") * F.col("s2") - F.col("s1") * F.col("s1")).cast("double") / (
+        n.cast("double") * (n - 1).cast("double")
     )
+    return sums.select("lo", "hi", "n", F.sqrt(var).alias("s"))
 
 
 def equal_width_histogram(df: DataFrame, value: str, bins: int = 50) -> DataFrame:
-    """``bins`` equal-width bins from the minimum to the maximum of ``value``.
+    """``bins`` equal-width bins of an integer column from the minimum to the maximum of ``value``.
 
     Bin ``b`` covers ``[lo + b w, lo + (b + 1) w)``, the last bin also holds
     the maximum; if all values are equal the range is widened by 0.5 on each
@@ -39,18 +61,19 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int = 50) -> DataFram
     with count 0; no rows come out for empty input. Output:
     ``bin int, bin_start double, bin_end double, n bigint``.
     """
-    lo, hi, n, _ = _stats(df, value)
+    weights = value_weights(df, value)
+    stats = _stats(weights)
+    lo, hi, n = (stats.select(c).scalar() for c in ("lo", "hi", "n"))
     # Doubled coordinates keep the widened constant case on integers:
     # the range becomes [2 lo - 1, 2 hi + 1].
     lo2 = F.when(lo == hi, lo * 2 - 1).otherwise(lo * 2).cast("long")
     span2 = F.when(lo == hi, F.lit(2)).otherwise((hi - lo) * 2).cast("long")
-    scaled = ((F.col(value) * 2).cast("long") - lo2) * F.lit(bins)
+    scaled = ((F.col("_v") * 2).cast("long") - lo2) * F.lit(bins)
     whole = ((scaled - F.pmod(scaled, span2)) / span2).cast("int")
     counts = (
-        df.filter(F.col(value).isNotNull())
-        .select(F.least(whole, F.lit(bins - 1)).alias("bin"))
+        weights.select(F.least(whole, F.lit(bins - 1)).alias("bin"), "_w")
         .groupBy("bin")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("_w").alias("n"))
     )
     start = F.when(lo == hi, lo - 0.5).otherwise(lo.cast("double"))
     width = F.when(lo == hi, F.lit(1.0)).otherwise((hi - lo).cast("double")) / bins
@@ -76,7 +99,8 @@ def equal_width_histogram(df: DataFrame, value: str, bins: int = 50) -> DataFram
 def gaussian_density(
     df: DataFrame, value: str, points: int = 200, bins: int = 50
 ) -> DataFrame:
-    """Gaussian kernel density of ``value`` on ``points`` evenly spaced x.
+    """Gaussian kernel density of an integer column on ``points`` evenly
+    spaced x.
 
     Bandwidth ``h = s * n^(-1/5)`` with ``s`` the sample standard deviation;
     the grid runs from the minimum to the maximum inclusive. Values are first
@@ -87,26 +111,28 @@ def gaussian_density(
     :func:`equal_width_histogram` bin. No rows for n < 2 or s = 0. Output:
     ``point int, x double, density double, scaled double``.
     """
-    lo, hi, n, s = _stats(df, value)
-    h = s * F.pow(n.cast("double"), F.lit(-0.2))
-    step = (hi - lo).cast("double") / F.lit(points - 1)
-    weights = (
-        df.filter(F.col(value).isNotNull())
-        .groupBy(F.col(value).alias("_v"))
-        .agg(F.count(F.lit(1)).alias("_w"))
-        .filter((n >= 2) & (s > 0))
+    weights = value_weights(df, value)
+    stats = _stats(weights)
+    stats = stats.select(
+        "lo",
+        "n",
+        (F.col("s") * F.pow(F.col("n").cast("double"), F.lit(-0.2))).alias("h"),
+        ((F.col("hi") - F.col("lo")).cast("double") / F.lit(points - 1)).alias("step"),
+        ((F.col("hi") - F.col("lo")).cast("double") / F.lit(bins)).alias("width"),
+        ((F.col("n") >= 2) & (F.col("hi") > F.col("lo"))).alias("ok"),
+    )
+    lo, n, h, step, width, ok = (
+        stats.select(c).scalar() for c in ("lo", "n", "h", "step", "width", "ok")
     )
     x = lo.cast("double") + F.col("point") * step
     z = (x - F.col("_v")) / h
     sums = (
-        weights.select(
-            "_v", "_w", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point")
-        )
+        weights.filter(ok)
+        .select("_v", "_w", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
         .groupBy("point")
         .agg(F.sum(F.col("_w") * F.exp(-(z * z) / 2)).alias("_k"))
     )
     density = F.col("_k") / (n * h * F.lit(math.sqrt(2 * math.pi)))
-    width = (hi - lo).cast("double") / F.lit(bins)
     return sums.select(
         F.col("point").cast("int").alias("point"),
         x.alias("x"),

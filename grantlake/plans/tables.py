@@ -8,6 +8,7 @@ optional feed acts as an empty table.
 from __future__ import annotations
 
 import warnings
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,41 +40,59 @@ def raw_table_path(folder: str, table: str) -> str:
     return f"{folder.rstrip('/')}/{table}.parquet"
 
 
+def read_raw_feed(spark: SparkSession, folder: str, feed: str) -> DataFrame:
+    """One raw feed of ``folder``; see :func:`read_raw_feeds`."""
+    path = raw_table_path(folder, RAW_TABLES[feed])
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as exc:
+        if feed in REQUIRED_FEEDS:
+            raise FileNotFoundError(f"required feed {feed!r} not found; tried {path}") from exc
+        warnings.warn(f"feed {feed!r} not found at {path}; treating it as empty")
+        return spark.createDataFrame([], _EMPTY_FEEDS[feed])
+
+
 def read_raw_feeds(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The five raw feeds of ``folder`` keyed by logical feed name.
 
     The patents feed is required; any other absent feed warns and is
     replaced by an empty table with the usual headers.
     """
-    feeds: dict[str, DataFrame] = {}
-    for feed, table in RAW_TABLES.items():
-        path = raw_table_path(folder, table)
-        try:
-            feeds[feed] = spark.read.parquet(path)
-        except AnalysisException as exc:
-            if feed in REQUIRED_FEEDS:
-                raise FileNotFoundError(
-                    f"required feed {feed!r} not found; tried {path}"
-                ) from exc
-            warnings.warn(f"feed {feed!r} not found at {path}; treating it as empty")
-            feeds[feed] = spark.createDataFrame([], _EMPTY_FEEDS[feed])
-    return feeds
+    return {feed: read_raw_feed(spark, folder, feed) for feed in RAW_TABLES}
+
+
+class LazyFeeds(Mapping):
+    """Raw feeds of a folder, each read the first time it is used."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+        self._read: dict[str, DataFrame] = {}
+
+    def __getitem__(self, feed: str) -> DataFrame:
+        if feed not in RAW_TABLES:
+            raise KeyError(feed)
+        if feed not in self._read:
+            self._read[feed] = read_raw_feed(self._spark, self._folder, feed)
+        return self._read[feed]
+
+    def __iter__(self):
+        return iter(RAW_TABLES)
+
+    def __len__(self) -> int:
+        return len(RAW_TABLES)
 
 
 class PatentTables:
     """Clean tables over a set of raw feeds (all lazy DataFrames)."""
 
-    def __init__(self, raw: dict[str, DataFrame], order_by=SOURCE_ORDER):
+    def __init__(self, raw: Mapping[str, DataFrame], order_by=SOURCE_ORDER):
         self.raw = raw
         self.order_by = tuple(order_by)
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "PatentTables":
-        return cls(read_raw_feeds(spark, folder))
-
-    @property
-    def spark(self) -> SparkSession:
-        return self.raw["patents"].sparkSession
+        """Tables over the raw feeds of ``folder``, each read when first used."""
+        return cls(LazyFeeds(spark, folder))
 
     @cached_property
     def locations(self) -> DataFrame:
