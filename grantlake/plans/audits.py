@@ -324,6 +324,27 @@ def location_resolution(raw_inventors: DataFrame, locations: DataFrame) -> DataF
     )
 
 
+def location_country_changes(
+    raw_locations: DataFrame, order_by: Sequence[str] = SOURCE_ORDER
+) -> DataFrame:
+    """``location_id, first_country, other_country, lines``: locations whose
+    later lines name another country than the winning first line, with the
+    number of distinct lines naming each other country. Audits the
+    first-delivery-wins rule of the location lookup."""
+    from grantlake.plans.cleaning import location_lines
+
+    lines = location_lines(raw_locations, order_by).distinct()
+    first = dedup_first(lines, ["location_id"], order_by).select(
+        "location_id", F.col("country").alias("first_country")
+    )
+    return (
+        lines.join(first, "location_id")
+        .filter(F.col("country") != F.col("first_country"))
+        .groupBy("location_id", "first_country", F.col("country").alias("other_country"))
+        .agg(F.count(F.lit(1)).alias("lines"))
+    )
+
+
 def unusable_dates(patent_records: DataFrame) -> DataFrame:
     """``patent_id, raw_date`` of clean patents whose date could not be used."""
     return patent_records.filter(F.col("filing_date").isNull()).select("patent_id", "raw_date")
@@ -425,6 +446,18 @@ WHERE l.inventor_id IS NOT NULL
 GROUP BY 1
 """
 
+LOCATION_COUNTRY_CHANGES_SQL = CLEAN_TABLES_SQL + f"""
+, lines AS (
+  SELECT DISTINCT {clean_sql('location_id')} AS location_id,
+         coalesce(upper({clean_sql('disambig_country', ('NA',))}), 'UNK') AS country,
+         src_file, src_line
+  FROM raw_locations)
+SELECT l.location_id, c.country AS first_country, l.country AS other_country, count(*) AS lines
+FROM lines l JOIN clean_locations c ON c.location_id = l.location_id
+WHERE l.country <> c.country
+GROUP BY 1, 2, 3
+"""
+
 UNUSABLE_DATES_SQL = CLEAN_TABLES_SQL + """
 SELECT patent_id, raw_date FROM patent_lines WHERE filing_date IS NULL
 """

@@ -631,3 +631,9 @@ def company_country_mix(spark: SparkSession, folder: str) -> DataFrame:
 def inventor_first_year(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return A.inventor_first_year(t.inventor_pairs, t.company_pairs, t.patent_records)
+
+
+def location_country_changes(spark: SparkSession, folder: str) -> DataFrame:
+    from grantlake.plans.audits import location_country_changes as _changes
+
+    return _changes(_t(spark, folder).raw["locations"])

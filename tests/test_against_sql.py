@@ -76,6 +76,7 @@ CASES = {
     "claims_by_year": (q.claims_by_year, A.CLAIMS_BY_YEAR_SQL),
     "company_country_mix": (q.company_country_mix, A.COMPANY_COUNTRY_MIX_SQL),
     "inventor_first_year": (q.inventor_first_year, A.INVENTOR_FIRST_YEAR_SQL),
+    "location_country_changes": (q.location_country_changes, U.LOCATION_COUNTRY_CHANGES_SQL),
     "length_histogram": (q.length_histogram, A.LENGTH_HISTOGRAM_SQL),
     "normalize_nulls": (q.normalize_nulls, U.MISSING_VALUES_SQL),
     "head_rows": (q.head_rows, J.HEAD_ROWS_SQL),
