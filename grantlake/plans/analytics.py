@@ -594,6 +594,25 @@ def inventor_first_year(
     return firsts.groupBy("year").agg(F.count(F.lit(1)).alias("inventors"))
 
 
+def assignee_type_share(
+    comp_pairs: DataFrame, inv_pairs: DataFrame, company_records: DataFrame
+) -> DataFrame:
+    """``assignee_type, patents, share``: distinct bridge patents per
+    assignee type (2 US company, 3 foreign company, 4 individual) of each
+    company's first line, and their share of all bridge patents (rounded
+    half away from zero to 4 places). A patent counts once per type."""
+    reached = _with_inventor(comp_pairs, inv_pairs)
+    total = reached.select("patent_id").distinct().agg(F.count(F.lit(1))).scalar()
+    per = (
+        reached.join(company_records.select("company_id", "assignee_type"), "company_id")
+        .select("assignee_type", "patent_id")
+        .distinct()
+        .groupBy("assignee_type")
+        .agg(F.count(F.lit(1)).alias("patents"))
+    )
+    return per.select("assignee_type", "patents", round_ratio("patents", total, 4).alias("share"))
+
+
 def company_country_mix(relationships: DataFrame, inventors: DataFrame) -> DataFrame:
     """``company_id, country, patent_count``: a company's distinct bridge
     patents by the countries of the inventors on them."""
@@ -867,3 +886,17 @@ INVENTOR_FIRST_YEAR_SQL = CLEAN_TABLES_SQL + """
   WHERE p.year IS NOT NULL GROUP BY r.inventor_id)
 SELECT year, count(*) AS inventors FROM firsts GROUP BY year
 """
+
+ASSIGNEE_TYPE_SHARE_SQL = CLEAN_TABLES_SQL + f"""
+, types AS (
+  SELECT company_id, {clean_sql('assignee_type')} AS assignee_type FROM (
+    SELECT {clean_sql('assignee_id')} AS company_id, assignee_type,
+           row_number() OVER (PARTITION BY {clean_sql('assignee_id')} ORDER BY src_file, src_line) AS rn
+    FROM raw_assignees) t
+  WHERE company_id IS NOT NULL AND rn = 1),
+per AS (
+  SELECT t.assignee_type, count(DISTINCT r.patent_id) AS patents
+  FROM relationships r JOIN types t ON t.company_id = r.company_id GROUP BY 1),
+total AS (SELECT count(DISTINCT patent_id) AS n FROM relationships)
+SELECT assignee_type, patents, {ratio_sql('patents', 'n')} AS share FROM per, total
+"""

@@ -315,7 +315,8 @@ def company_lines(
     order_by: Sequence[str] = SOURCE_ORDER,
     individual_fallback: bool = True,
 ) -> DataFrame:
-    """Every keyed assignee line: ``company_id, name`` and the order.
+    """Every keyed assignee line: ``company_id, name, assignee_type`` and
+    the order.
 
     The name is the organisation, else (per row) the individual's first and
     last name, else Unknown Company.
@@ -323,8 +324,9 @@ def company_lines(
     df = standardize_columns(
         raw_assignees, COLUMN_ALIASES["companies"], passthrough=LANDING_COLUMNS
     )
+    extra = ["assignee_type"] if "assignee_type" in df.columns else []
     df = ensure_columns(
-        df, ("company_id", "name", INDIVIDUAL_FIRST, INDIVIDUAL_LAST), keep=order_by
+        df, ("company_id", "name", INDIVIDUAL_FIRST, INDIVIDUAL_LAST), keep=list(order_by) + extra
     )
     person = full_name(INDIVIDUAL_FIRST, INDIVIDUAL_LAST)
     fallback = (
@@ -335,6 +337,7 @@ def company_lines(
     rows = df.select(
         clean_text("company_id").alias("company_id"),
         F.coalesce(clean_text("name"), fallback, F.lit(UNKNOWN_COMPANY)).alias("name"),
+        _optional_text(df, "assignee_type").alias("assignee_type"),
         *order_by,
     ).filter(F.col("company_id").isNotNull())
     return rows

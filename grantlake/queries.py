@@ -637,3 +637,8 @@ def location_country_changes(spark: SparkSession, folder: str) -> DataFrame:
     from grantlake.plans.audits import location_country_changes as _changes
 
     return _changes(_t(spark, folder).raw["locations"])
+
+
+def assignee_type_share(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return A.assignee_type_share(t.company_pairs, t.inventor_pairs, t.company_records)
