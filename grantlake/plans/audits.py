@@ -302,13 +302,16 @@ def _pk(df: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
 
 def location_resolution(raw_inventors: DataFrame, locations: DataFrame) -> DataFrame:
     """``outcome, lines, inventors``: how distinct inventor lines resolve."""
+    # A line is (src_file, src_line); replays are copies, so projecting the
+    # two ids before the distinct shuffles only what the outcome needs.
     lines = (
-        raw_inventors.distinct()
-        .select(
+        raw_inventors.select(
             clean_text("inventor_id").alias("inventor_id"),
             clean_text("location_id").alias("location_id"),
+            *SOURCE_ORDER,
         )
         .filter(F.col("inventor_id").isNotNull())
+        .distinct()
     )
     known = locations.select("location_id", F.lit(True).alias("_known"))
     outcome = (
