@@ -348,6 +348,30 @@ def location_country_changes(
     )
 
 
+def company_name_variants(
+    raw_assignees: DataFrame, order_by: Sequence[str] = SOURCE_ORDER
+) -> DataFrame:
+    """``company_id, name, variant, lines``: for companies whose lines give
+    more than one organisation spelling, each stripped spelling with the
+    number of distinct lines using it; ``name`` is the clean name from the
+    first line. Shows what the first-line rule hides."""
+    from grantlake.plans.cleaning import company_records
+
+    lines = raw_assignees.select(
+        clean_text("assignee_id").alias("company_id"),
+        clean_text("disambig_assignee_organization").alias("variant"),
+        *order_by,
+    ).filter(F.col("company_id").isNotNull() & F.col("variant").isNotNull()).distinct()
+    per = lines.groupBy("company_id", "variant").agg(F.count(F.lit(1)).alias("lines"))
+    several = per.groupBy("company_id").agg(F.count(F.lit(1)).alias("_k")).filter(F.col("_k") > 1)
+    names = company_records(raw_assignees, order_by).select("company_id", "name")
+    return (
+        per.join(several.select("company_id"), "company_id", "left_semi")
+        .join(names, "company_id")
+        .select("company_id", "name", "variant", "lines")
+    )
+
+
 def unusable_dates(patent_records: DataFrame) -> DataFrame:
     """``patent_id, raw_date`` of clean patents whose date could not be used."""
     return patent_records.filter(F.col("filing_date").isNull()).select("patent_id", "raw_date")
@@ -461,6 +485,20 @@ WHERE l.country <> c.country
 GROUP BY 1, 2, 3
 """
 
+COMPANY_NAME_VARIANTS_SQL = CLEAN_TABLES_SQL + f"""
+, lines AS (
+  SELECT DISTINCT {clean_sql('assignee_id')} AS company_id,
+         {clean_sql('disambig_assignee_organization')} AS variant, src_file, src_line
+  FROM raw_assignees),
+per AS (
+  SELECT company_id, variant, count(*) AS lines FROM lines
+  WHERE company_id IS NOT NULL AND variant IS NOT NULL GROUP BY 1, 2),
+several AS (SELECT company_id FROM per GROUP BY 1 HAVING count(*) > 1)
+SELECT p.company_id, c.name, p.variant, p.lines
+FROM per p JOIN several s ON s.company_id = p.company_id
+JOIN clean_companies c ON c.company_id = p.company_id
+"""
+
 UNUSABLE_DATES_SQL = CLEAN_TABLES_SQL + """
 SELECT patent_id, raw_date FROM patent_lines WHERE filing_date IS NULL
 """

@@ -642,3 +642,9 @@ def location_country_changes(spark: SparkSession, folder: str) -> DataFrame:
 def assignee_type_share(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return A.assignee_type_share(t.company_pairs, t.inventor_pairs, t.company_records)
+
+
+def company_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    from grantlake.plans.audits import company_name_variants as _variants
+
+    return _variants(_t(spark, folder).raw["companies"])
