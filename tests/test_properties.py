@@ -178,3 +178,17 @@ def test_join_details_from_pairs_equals_the_bridge_join(spark, odd):
 def test_bridge_row_count(spark, odd):
     t = PatentTables.from_folder(spark, odd)
     assert A.bridge_row_count(t.inventor_pairs, t.company_pairs).first().value == t.relationships.count()
+
+
+def test_sample_is_unbiased(spark, odd):
+    lengths = q.abstract_lengths(spark, odd)
+    pop = np.array([r.abstract_length for r in lengths.collect()], dtype=float)
+    for seed in (1, 42, 99):
+        got = np.array(
+            [r.abstract_length for r in sample_exact(lengths, 400, seed, "patent_id").collect()],
+            dtype=float,
+        )
+        # Sampling without replacement: standard error with finite-population correction.
+        se = pop.std() / math.sqrt(len(got)) * math.sqrt((len(pop) - len(got)) / (len(pop) - 1))
+        assert abs(got.mean() - pop.mean()) < 4 * se
+        assert abs((got == 0).mean() - (pop == 0).mean()) < 0.05
