@@ -24,7 +24,7 @@ from grantlake.schemas import (
     REQUIRED_COLUMNS,
     SOURCE_ORDER,
 )
-from grantlake.plans.sql_text import CLEAN_TABLES_SQL, clean_sql, missing_sql
+from grantlake.plans.sql_text import CLEAN_TABLES_SQL, clean_sql, full_name_sql, missing_sql
 
 # Feed name used in profiles for each raw table.
 FEED_OF_TABLE = {
@@ -372,6 +372,30 @@ def company_name_variants(
     )
 
 
+def inventor_name_variants(
+    raw_inventors: DataFrame, order_by: Sequence[str] = SOURCE_ORDER
+) -> DataFrame:
+    """``inventor_id, name, variant, lines``: for inventors whose lines
+    spell the full name in more than one way (capitals, extra spaces), each
+    spelling (first and last parts joined as in the clean name) with the
+    number of distinct lines using it; ``name`` is the clean name."""
+    from grantlake.plans.cleaning import inventor_lines, inventor_records
+
+    lines = (
+        inventor_lines(raw_inventors, order_by)
+        .select("inventor_id", F.col("name").alias("variant"), *order_by)
+        .distinct()
+    )
+    per = lines.groupBy("inventor_id", "variant").agg(F.count(F.lit(1)).alias("lines"))
+    several = per.groupBy("inventor_id").agg(F.count(F.lit(1)).alias("_k")).filter(F.col("_k") > 1)
+    names = inventor_records(raw_inventors, order_by).select("inventor_id", "name")
+    return (
+        per.join(several.select("inventor_id"), "inventor_id", "left_semi")
+        .join(names, "inventor_id")
+        .select("inventor_id", "name", "variant", "lines")
+    )
+
+
 def unusable_dates(patent_records: DataFrame) -> DataFrame:
     """``patent_id, raw_date`` of clean patents whose date could not be used."""
     return patent_records.filter(F.col("filing_date").isNull()).select("patent_id", "raw_date")
@@ -499,6 +523,23 @@ FROM per p JOIN several s ON s.company_id = p.company_id
 JOIN clean_companies c ON c.company_id = p.company_id
 """
 
+INVENTOR_NAME_VARIANTS_SQL = CLEAN_TABLES_SQL + f"""
+, lines AS (
+  SELECT DISTINCT {clean_sql('inventor_id')} AS inventor_id,
+         {full_name_sql('disambig_inventor_name_first', 'disambig_inventor_name_last')} AS full_name,
+         src_file, src_line
+  FROM raw_inventors),
+per AS (
+  SELECT inventor_id,
+         CASE WHEN full_name = '' THEN 'Unknown Inventor' ELSE full_name END AS variant,
+         count(*) AS lines
+  FROM lines WHERE inventor_id IS NOT NULL GROUP BY 1, 2),
+several AS (SELECT inventor_id FROM per GROUP BY 1 HAVING count(*) > 1)
+SELECT p.inventor_id, i.name, p.variant, p.lines
+FROM per p JOIN several s ON s.inventor_id = p.inventor_id
+JOIN clean_inventors i ON i.inventor_id = p.inventor_id
+"""
+
 UNUSABLE_DATES_SQL = CLEAN_TABLES_SQL + """
 SELECT patent_id, raw_date FROM patent_lines WHERE filing_date IS NULL
 """

@@ -648,3 +648,9 @@ def company_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     from grantlake.plans.audits import company_name_variants as _variants
 
     return _variants(_t(spark, folder).raw["companies"])
+
+
+def inventor_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    from grantlake.plans.audits import inventor_name_variants as _variants
+
+    return _variants(_t(spark, folder).raw["inventors"])
