@@ -24,7 +24,13 @@ from grantlake.schemas import (
     REQUIRED_COLUMNS,
     SOURCE_ORDER,
 )
-from grantlake.plans.sql_text import CLEAN_TABLES_SQL, clean_sql, full_name_sql, missing_sql
+from grantlake.plans.sql_text import (
+    CLEAN_TABLES_SQL,
+    clean_sql,
+    full_name_sql,
+    iso_date_sql,
+    missing_sql,
+)
 
 # Feed name used in profiles for each raw table.
 FEED_OF_TABLE = {
@@ -396,6 +402,36 @@ def inventor_name_variants(
     )
 
 
+def grant_lag(raw_patents: DataFrame, late_days: int = 365) -> DataFrame:
+    """``landing_month, lines, mean_delay_days, max_delay_days, late_lines``:
+    how many days after their grant date the distinct keyed patent lines
+    with a usable date landed, per landing month (UTC, ``yyyy-MM``). Lines
+    landing more than ``late_days`` after the grant count as late. Only
+    sums and maxima, so a busy month is pre-aggregated in every task."""
+    from grantlake.functions import iso_date
+
+    # The UTC calendar day of the landing instant, independent of the
+    # session time zone.
+    landed = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("loaded_at") / 86400).cast("int"))
+    rows = (
+        raw_patents.filter(clean_text("patent_id").isNotNull())
+        .select(*SOURCE_ORDER, iso_date("patent_date").alias("filing_date"), landed.alias("landed"))
+        .filter(F.col("filing_date").isNotNull())
+        .distinct()
+    )
+    delay = F.datediff("landed", "filing_date")
+    return (
+        rows.select(F.date_format("landed", "yyyy-MM").alias("landing_month"), delay.alias("delay"))
+        .groupBy("landing_month")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.avg("delay").alias("mean_delay_days"),
+            F.max("delay").alias("max_delay_days"),
+            F.count_if(F.col("delay") > late_days).alias("late_lines"),
+        )
+    )
+
+
 def unusable_dates(patent_records: DataFrame) -> DataFrame:
     """``patent_id, raw_date`` of clean patents whose date could not be used."""
     return patent_records.filter(F.col("filing_date").isNull()).select("patent_id", "raw_date")
@@ -540,6 +576,19 @@ FROM per p JOIN several s ON s.inventor_id = p.inventor_id
 JOIN clean_inventors i ON i.inventor_id = p.inventor_id
 """
 
+GRANT_LAG_SQL = CLEAN_TABLES_SQL + f"""
+, lines AS (
+  SELECT DISTINCT src_file, src_line, {iso_date_sql('patent_date')} AS filing_date,
+         strftime(loaded_at AT TIME ZONE 'UTC', '%Y-%m') AS landing_month,
+         CAST(loaded_at AT TIME ZONE 'UTC' AS DATE) AS landed
+  FROM raw_patents WHERE {clean_sql('patent_id')} IS NOT NULL)
+SELECT landing_month, count(*) AS lines,
+       avg(landed - filing_date) AS mean_delay_days,
+       CAST(max(landed - filing_date) AS INTEGER) AS max_delay_days,
+       count(*) FILTER (WHERE landed - filing_date > 365) AS late_lines
+FROM lines WHERE filing_date IS NOT NULL GROUP BY landing_month
+"""
+
 UNUSABLE_DATES_SQL = CLEAN_TABLES_SQL + """
 SELECT patent_id, raw_date FROM patent_lines WHERE filing_date IS NULL
 """

@@ -654,3 +654,9 @@ def inventor_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     from grantlake.plans.audits import inventor_name_variants as _variants
 
     return _variants(_t(spark, folder).raw["inventors"])
+
+
+def grant_lag(spark: SparkSession, folder: str) -> DataFrame:
+    from grantlake.plans.audits import grant_lag as _lag
+
+    return _lag(_t(spark, folder).raw["patents"])
