@@ -613,6 +613,27 @@ def assignee_type_share(
     return per.select("assignee_type", "patents", round_ratio("patents", total, 4).alias("share"))
 
 
+def bridge_coverage_by_year(
+    patent_records: DataFrame, inv_pairs: DataFrame, comp_pairs: DataFrame
+) -> DataFrame:
+    """``year, patents, in_bridge, share``: per grant year, clean patents,
+    those with both an inventor and a company (so they reach the bridge),
+    and that share rounded half away from zero to 4 places."""
+    bridged = (
+        inv_pairs.select("patent_id").distinct()
+        .join(comp_pairs.select("patent_id").distinct(), "patent_id", "left_semi")
+        .withColumn("_b", F.lit(1))
+    )
+    per = (
+        patent_records.select("patent_id", "year")
+        .filter(F.col("year").isNotNull())
+        .join(bridged, "patent_id", "left")
+        .groupBy("year")
+        .agg(F.count(F.lit(1)).alias("patents"), F.count("_b").alias("in_bridge"))
+    )
+    return per.select("year", "patents", "in_bridge", round_ratio("in_bridge", "patents", 4).alias("share"))
+
+
 def company_country_mix(relationships: DataFrame, inventors: DataFrame) -> DataFrame:
     """``company_id, country, patent_count``: a company's distinct bridge
     patents by the countries of the inventors on them."""
@@ -900,3 +921,11 @@ per AS (
 total AS (SELECT count(DISTINCT patent_id) AS n FROM relationships)
 SELECT assignee_type, patents, {ratio_sql('patents', 'n')} AS share FROM per, total
 """
+
+BRIDGE_COVERAGE_BY_YEAR_SQL = CLEAN_TABLES_SQL + f"""
+, per AS (
+  SELECT p.year, count(*) AS patents,
+         count(*) FILTER (WHERE p.patent_id IN (SELECT patent_id FROM relationships)) AS in_bridge
+  FROM clean_patents p WHERE p.year IS NOT NULL GROUP BY p.year)
+SELECT year, patents, in_bridge, {ratio_sql('in_bridge', 'patents')} AS share FROM per
+"""

@@ -660,3 +660,8 @@ def grant_lag(spark: SparkSession, folder: str) -> DataFrame:
     from grantlake.plans.audits import grant_lag as _lag
 
     return _lag(_t(spark, folder).raw["patents"])
+
+
+def bridge_coverage_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return A.bridge_coverage_by_year(t.patent_records, t.inventor_pairs, t.company_pairs)

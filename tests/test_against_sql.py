@@ -81,6 +81,7 @@ CASES = {
     "company_name_variants": (q.company_name_variants, U.COMPANY_NAME_VARIANTS_SQL),
     "inventor_name_variants": (q.inventor_name_variants, U.INVENTOR_NAME_VARIANTS_SQL),
     "grant_lag": (q.grant_lag, U.GRANT_LAG_SQL),
+    "bridge_coverage_by_year": (q.bridge_coverage_by_year, A.BRIDGE_COVERAGE_BY_YEAR_SQL),
     "length_histogram": (q.length_histogram, A.LENGTH_HISTOGRAM_SQL),
     "normalize_nulls": (q.normalize_nulls, U.MISSING_VALUES_SQL),
     "head_rows": (q.head_rows, J.HEAD_ROWS_SQL),
