@@ -27,35 +27,37 @@ _ODD = np.random.default_rng(11).integers(0, 2**63, TOKENS, dtype=np.uint64) * n
 
 
 def minwise_sample(shingles: np.ndarray) -> np.ndarray:
-    """For each of TOKENS orderings, 32 bits of the set's least shingle."""
+    """For each of TOKENS orderings, a hash of the set's least shingle."""
     out = np.empty(TOKENS, dtype=np.uint64)
     for i, odd in enumerate(_ODD):
         out[i] = (shingles * odd).min()
-    return (mix(out) >> np.uint64(32)).astype("<u4")
+    return mix(out + np.arange(TOKENS, dtype=np.uint64))
 
 
-def _sketch(words: int):
+def _sketch(words: int, trees: int):
     def run(batches):
         for batch in batches:
-            sizes, digests, samples = [], [], []
+            sizes, digests, samples, roots = [], [], [], []
             for text in batch.column("text"):
                 s = shingle_set(text.as_py(), words)
                 sizes.append(len(s))
                 digests.append(int(mix(s * np.uint64(3)).sum(dtype=np.uint64).view(np.int64)) if len(s) else None)
-                samples.append(minwise_sample(s).tobytes() if len(s) else None)
+                sample = minwise_sample(s) if len(s) else None
+                samples.append(sample.astype("<u2").tobytes() if len(s) else None)
+                roots.append(sample[np.arange(trees) % TOKENS].view(np.int64) if len(s) else None)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("row_id"), batch.column("text_id"), pa.array(sizes, pa.int64()),
-                    pa.array(digests, pa.int64()), pa.array(samples, pa.binary()),
+                    pa.array(digests, pa.int64()), pa.array(samples, pa.binary()), pa.array(roots, pa.list_(pa.int64())),
                 ],
-                ["row_id", "text_id", "n_shingles", "id", "payload"],
+                ["row_id", "text_id", "n_shingles", "id", "payload", "roots"],
             )
 
     return run
 
 
 def _sample_matcher(payloads):
-    x = np.stack([np.frombuffer(p, dtype="<u4") for p in payloads])
+    x = np.stack([np.frombuffer(p, dtype="<u2") for p in payloads])
     return lambda i, others: (x[others] == x[i]).mean(axis=1) >= LIKELY
 
 
@@ -82,39 +84,33 @@ def _exact_matcher(words: int, percent: int):
     return matcher
 
 
-def _child(node, token):
-    """The child node that a document enters through one of its sample tokens."""
-    start = token * 4 + 1
-    return F.xxhash64(node, token, F.substring("payload", start, F.lit(4)))
+def chosen_path_leaves(sketches: DataFrame, leaf: int) -> DataFrame:
+    """``(key, id)``: the leaves of random trees over minwise samples.
 
-
-def chosen_path_leaves(sketches: DataFrame, trees: int, leaf: int) -> DataFrame:
-    """``(key, id)``: the leaves of ``trees`` random trees over minwise samples.
-
-    At a node, every document moves on along tokens chosen by the node, so two
-    documents stay together with a chance equal to their similarity. A node
-    with more than ``leaf`` documents branches again, by several tokens to make
-    up for pairs that part; one that is still large after DEPTH levels holds
-    documents that are alike, and is handed on whole.
+    ``roots`` holds the first token of every tree. At a node, every document
+    moves on along tokens chosen by the node, so two documents stay together
+    with a chance equal to their similarity. A node with more than ``leaf``
+    documents branches again, by several tokens to make up for pairs that part,
+    unless half of its parent's documents are still in it: they are alike, and
+    are handed on whole, as is what is still large after DEPTH levels.
     """
-    level = sketches.select(
-        "id", "payload", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree")
-    ).select("id", _child(F.col("tree"), F.pmod(F.col("tree"), F.lit(TOKENS))).alias("key"))
+    level = sketches.select("id", F.explode("roots").alias("key"), F.lit(1 << 62).alias("parent"))
     leaves = None
     for depth in range(1, DEPTH + 1):
         level = staged(level, "level")
         sizes = staged(level.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "sizes")
         level = staged(level.join(sizes, "key"), "level")
-        done = level.where(F.col("n") <= leaf) if depth < DEPTH else level
-        leaves = done.select("key", "id") if leaves is None else leaves.union(done.select("key", "id"))
-        large = level.where(F.col("n") > leaf)
-        if depth == DEPTH or large.isEmpty():
+        final = (F.col("n") <= leaf) | (2 * F.col("n") >= F.col("parent")) | F.lit(depth == DEPTH)
+        done = level.where(final).select("key", "id")
+        leaves = done if leaves is None else leaves.union(done)
+        large = level.where(~final)
+        if large.isEmpty():
             break
         token = F.pmod(F.xxhash64("key", "branch"), F.lit(TOKENS)).cast("int")
         level = (
             large.join(sketches.select("id", "payload"), "id")
             .withColumn("branch", F.explode(F.sequence(F.lit(1), F.lit(BRANCHES))))
-            .select("id", _child(F.col("key"), token).alias("key"))
+            .select("id", F.xxhash64("key", token, F.substring("payload", 2 * token + 1, F.lit(2))).alias("key"), F.col("n").alias("parent"))
             .distinct()
         )
     return leaves
@@ -144,14 +140,17 @@ def near_duplicate_groups(
         F.col(id_col).alias("row_id"), F.xxhash64(text_col).alias("text_id"), F.col(text_col).alias("text")
     )
     sketches = staged(
-        rows.mapInArrow(_sketch(words), "row_id long, text_id long, n_shingles long, id long, payload binary"), "sketches"
+        rows.mapInArrow(
+            _sketch(words, trees), "row_id long, text_id long, n_shingles long, id long, payload binary, roots array<long>"
+        ),
+        "sketches",
     )
     heads = staged(
-        sketches.where("id is not null").groupBy("id", "payload").agg(F.min(F.struct("row_id", "text_id")).alias("head")),
+        sketches.where("id is not null").groupBy("id", "payload", "roots").agg(F.min(F.struct("row_id", "text_id")).alias("head")),
         "heads",
     )
-    leaves = chosen_path_leaves(heads, trees, LEAF)
-    met = leaves.join(heads, "id").select("key", "id", F.lit(4 * TOKENS).cast("long").alias("size"), "payload")
+    leaves = chosen_path_leaves(heads, LEAF)
+    met = leaves.join(heads, "id").select("key", "id", F.lit(2 * TOKENS).cast("long").alias("size"), "payload")
     likely = staged(connected_components(links_within(met, _sample_matcher)), "likely")
 
     wanted = staged(
