@@ -85,8 +85,9 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     bitmaps = staged(repeated_line_bitmaps(docs, id_col, text_col, **options), "bitmaps").select(
         F.col("row_id").alias("cut_id"), F.col("text_id").alias("cut_text"), F.col("dropped").alias("cut_lines"), F.col("words").alias("cut_words")
     )
+    # The bitmaps grow with the corpus, so they are never broadcast.
     joined = docs.join(
-        bitmaps, F.col(id_col).eqNullSafe(F.col("cut_id")) & (F.xxhash64(text_col) == F.col("cut_text")), "left"
+        bitmaps.hint("merge"), F.col(id_col).eqNullSafe(F.col("cut_id")) & (F.xxhash64(text_col) == F.col("cut_text")), "left"
     )
     word = lambda i: F.coalesce(F.col("cut_words")[F.floor(i / 64)], F.lit(0).cast("long"))
     stays = lambda line, i: F.getbit(word(i), i % 64) == 0

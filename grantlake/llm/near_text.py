@@ -156,8 +156,9 @@ def near_duplicate_groups(
     wanted = staged(
         likely.join(heads, "id").select(F.col("root").alias("key"), "id", "head.row_id", "head.text_id"), "wanted"
     )
+    # The wanted rows grow with the corpus, so they are never broadcast.
     texts = (
-        rows.join(wanted, (rows.row_id.eqNullSafe(wanted.row_id)) & (rows.text_id == wanted.text_id))
+        rows.join(wanted.hint("merge"), (rows.row_id.eqNullSafe(wanted.row_id)) & (rows.text_id == wanted.text_id))
         .select("key", "id", F.octet_length("text").cast("long").alias("size"), F.col("text").alias("payload"))
         .dropDuplicates(["key", "id"])
     )
