@@ -28,11 +28,12 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.union(kept).distinct()
 
 
-def _digest(edges: DataFrame) -> tuple:
-    row = edges.agg(
-        F.count(F.lit(1)), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))
-    ).first()
-    return tuple(row)
+def _all_stars(edges: DataFrame) -> bool:
+    """True when every larger end has one link, to an id that is no larger end itself."""
+    ends = edges.select(F.col("hi").alias("id"), F.lit(1).alias("links"), F.lit(0).alias("center"))
+    centers = edges.select(F.col("lo").alias("id"), F.lit(0).alias("links"), F.lit(1).alias("center"))
+    seen = ends.union(centers).groupBy("id").agg(F.sum("links").alias("links"), F.max("center").alias("center"))
+    return seen.where("links > 1 or (links = 1 and center = 1)").isEmpty()
 
 
 def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -51,13 +52,8 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
         .distinct(),
         "links",
     )
-    before = _digest(edges)
-    while before[0]:
+    while not _all_stars(edges):
         edges = staged(_small_star(staged(_large_star(edges), "links")), "links")
-        after = _digest(edges)
-        if after == before:
-            break
-        before = after
     return edges.select(F.col("hi").alias("id"), F.col("lo").alias("root")).union(
         edges.select(F.col("lo").alias("id"), F.col("lo").alias("root")).distinct()
     )

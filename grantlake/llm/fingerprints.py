@@ -70,12 +70,12 @@ def fingerprint_texts(texts: DataFrame, keys: Sequence[str], text_col: str = "te
 
 def with_paragraphs(lanes: Column, added: Column) -> Column:
     """The fingerprint after inserting the paragraphs of fingerprint ``added``."""
-    return F.zip_with(lanes, added, lambda a, b: (a + b) % MODULUS)
+    return F.zip_with(lanes, added, lambda a, b: (a.cast("long") + b) % MODULUS)
 
 
 def without_paragraphs(lanes: Column, removed: Column) -> Column:
     """The fingerprint after deleting the paragraphs of fingerprint ``removed``."""
-    return F.zip_with(lanes, removed, lambda a, b: (a - b + MODULUS) % MODULUS)
+    return F.zip_with(lanes, removed, lambda a, b: (a.cast("long") - b + MODULUS) % MODULUS)
 
 
 def fingerprint_string(lanes: Column) -> Column:
