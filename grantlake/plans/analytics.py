@@ -864,8 +864,8 @@ GROUP BY 1, 2
 CLAIMS_BY_YEAR_SQL = CLEAN_TABLES_SQL + f"""
 , claims AS (
   SELECT p.patent_id, CAST(year(p.filing_date) AS INTEGER) AS year,
-         CASE WHEN regexp_full_match({clean_sql('r.num_claims')}, '[0-9]{{1,6}}')
-              THEN CAST({clean_sql('r.num_claims')} AS INTEGER) END AS num_claims
+         CASE WHEN regexp_full_match({clean_sql('r.num_claims')}, '[0-9]+')
+              THEN TRY_CAST({clean_sql('r.num_claims')} AS INTEGER) END AS num_claims
   FROM patent_lines p
   JOIN (SELECT DISTINCT src_file, src_line, num_claims FROM raw_patents) r
     ON r.src_file = p.src_file AND r.src_line = p.src_line

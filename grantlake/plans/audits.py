@@ -338,9 +338,10 @@ def location_country_changes(
 ) -> DataFrame:
     """``location_id, first_country, other_country, lines``: locations whose
     later lines name another country than the winning first line, with the
-    number of distinct lines naming each other country. Audits the
-    first-delivery-wins rule of the location lookup."""
-    from grantlake.plans.cleaning import location_lines
+    number of distinct lines naming each other country. A later line without
+    a country names none, so it is no change. Audits the first-delivery-wins
+    rule of the location lookup."""
+    from grantlake.plans.cleaning import UNKNOWN_COUNTRY, location_lines
 
     lines = location_lines(raw_locations, order_by).distinct()
     first = dedup_first(lines, ["location_id"], order_by).select(
@@ -348,7 +349,7 @@ def location_country_changes(
     )
     return (
         lines.join(first, "location_id")
-        .filter(F.col("country") != F.col("first_country"))
+        .filter((F.col("country") != F.col("first_country")) & (F.col("country") != UNKNOWN_COUNTRY))
         .groupBy("location_id", "first_country", F.col("country").alias("other_country"))
         .agg(F.count(F.lit(1)).alias("lines"))
     )
@@ -384,11 +385,13 @@ def inventor_name_variants(
     """``inventor_id, name, variant, lines``: for inventors whose lines
     spell the full name in more than one way (capitals, extra spaces), each
     spelling (first and last parts joined as in the clean name) with the
-    number of distinct lines using it; ``name`` is the clean name."""
-    from grantlake.plans.cleaning import inventor_lines, inventor_records
+    number of distinct lines using it; ``name`` is the clean name. Lines
+    without a name spell none."""
+    from grantlake.plans.cleaning import UNKNOWN_INVENTOR, inventor_lines, inventor_records
 
     lines = (
         inventor_lines(raw_inventors, order_by)
+        .filter(F.col("name") != UNKNOWN_INVENTOR)
         .select("inventor_id", F.col("name").alias("variant"), *order_by)
         .distinct()
     )
@@ -541,7 +544,7 @@ LOCATION_COUNTRY_CHANGES_SQL = CLEAN_TABLES_SQL + f"""
   FROM raw_locations)
 SELECT l.location_id, c.country AS first_country, l.country AS other_country, count(*) AS lines
 FROM lines l JOIN clean_locations c ON c.location_id = l.location_id
-WHERE l.country <> c.country
+WHERE l.country <> c.country AND l.country <> 'UNK'
 GROUP BY 1, 2, 3
 """
 
@@ -566,10 +569,8 @@ INVENTOR_NAME_VARIANTS_SQL = CLEAN_TABLES_SQL + f"""
          src_file, src_line
   FROM raw_inventors),
 per AS (
-  SELECT inventor_id,
-         CASE WHEN full_name = '' THEN 'Unknown Inventor' ELSE full_name END AS variant,
-         count(*) AS lines
-  FROM lines WHERE inventor_id IS NOT NULL GROUP BY 1, 2),
+  SELECT inventor_id, full_name AS variant, count(*) AS lines
+  FROM lines WHERE inventor_id IS NOT NULL AND full_name <> '' GROUP BY 1, 2),
 several AS (SELECT inventor_id FROM per GROUP BY 1 HAVING count(*) > 1)
 SELECT p.inventor_id, i.name, p.variant, p.lines
 FROM per p JOIN several s ON s.inventor_id = p.inventor_id

@@ -174,7 +174,7 @@ def _claims(raw: DataFrame):
     if "num_claims" not in raw.columns:
         return F.lit(None).cast("int")
     c = clean_text("num_claims")
-    return F.when(c.rlike("^[0-9]{1,6}$"), c.cast("int"))
+    return F.when(c.rlike("^[0-9]+$"), c.try_cast("int"))
 
 
 def patent_records(

@@ -199,3 +199,24 @@ def test_unusable_dates_keep_the_raw_text(tables):
     assert rows(U.unusable_dates(tables.patent_records), "patent_id", "raw_date") == [
         ("D102", "2020-02-30")
     ]
+
+
+def test_missing_values_are_no_variants_and_long_claim_counts_stay(spark):
+    from grantlake.plans import audits, cleaning
+
+    places = [("L1", "US", "f", 2), ("L1", None, "f", 3), ("L1", "de", "f", 4), ("L2", None, "f", 5), ("L2", "FR", "f", 6)]
+    raw = spark.createDataFrame(places, "location_id string, disambig_country string, src_file string, src_line long")
+    got = {tuple(r) for r in audits.location_country_changes(raw).collect()}
+    assert got == {("L1", "US", "DE", 1), ("L2", "UNK", "FR", 1)}
+
+    people = [("i1", "Ann", "Lee", 2), ("i1", None, None, 3), ("i2", "Bo", "Ek", 4), ("i2", "BO", "EK", 5)]
+    raw = spark.createDataFrame(
+        [(i, a, b, None, "f", n) for i, a, b, n in people],
+        "inventor_id string, disambig_inventor_name_first string, disambig_inventor_name_last string, "
+        "location_id string, src_file string, src_line long",
+    )
+    got = {tuple(r) for r in audits.inventor_name_variants(raw).collect()}
+    assert got == {("i2", "Bo Ek", "Bo Ek", 1), ("i2", "Bo Ek", "BO EK", 1)}
+
+    claims = spark.createDataFrame([("1234567",), ("0000012",), ("99999999999",), ("x",)], "num_claims string")
+    assert [r[0] for r in claims.select(cleaning._claims(claims)).collect()] == [1234567, 12, None, None]

@@ -191,3 +191,10 @@ def test_report_files(spark, scratch):
         "top_companies": [{"name": "Acme", "patents": 3}],
         "top_countries": [{"country": "US", "share": 0.6}, {"country": "NA", "share": 0.2}],
     }
+
+
+def test_delimiter_is_judged_on_5000_characters_of_short_lines(spark, scratch):
+    path = f"{scratch}/short_lines.txt"
+    with open(path, "w") as f:
+        f.write("a,b\n" + "1,\n" * 205 + "x\ty\tz\n" * 600)
+    assert delimited.detect_delimiter(spark, path) == "\t"
