@@ -161,44 +161,50 @@ def correction_rows(
     return C.attach_abstracts(latest, abstracts).select(*CLEAN_SCHEMAS["patents"].fieldNames())
 
 
+def _in_years(years: list[int | None]):
+    """Rows of the given years, as a condition that prunes partitions."""
+    known = [y for y in years if y is not None]
+    return F.col("year").isin(known) | (F.col("year").isNull() if None in years else F.lit(False))
+
+
+def _empty_year(spark: SparkSession, table_path: str, year: int | None) -> None:
+    """Leave a year's partition without rows."""
+    name = "__HIVE_DEFAULT_PARTITION__" if year is None else year
+    rows = spark.createDataFrame([], CLEAN_SCHEMAS["patents"]).drop("year")
+    rows.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/year={name}")
+
+
 def upsert_patents(spark: SparkSession, table_path: str, changes: DataFrame) -> DataFrame:
     """Merge ``changes`` into the year-partitioned patents table in place.
 
     A changed id's row is replaced (it may move to another year), new ids
-    are inserted, all other rows stay. Only the year partitions that lose or
-    gain a row are rewritten; they are staged with a reliable checkpoint
-    first, because they are read and replaced by the same job. Applying the
-    same changes again leaves the table unchanged. Returns the table.
+    are inserted, all other rows stay. Only the years that lose or gain a row
+    are read in full and rewritten; they are staged with a reliable checkpoint
+    first, because they are read and replaced by the same job. A year that
+    loses its last row is emptied on its own, after the row's new place is
+    written: a run that stops in between leaves such a row in both years, and
+    the same changes applied again put that right. Applying them once more
+    leaves the table unchanged. Returns the table.
     """
     schema = CLEAN_SCHEMAS["patents"]
     current = spark.read.schema(schema).parquet(table_path)
     changes = conform(changes, "patents")
     ids = changes.select("patent_id")
-    # One row per distinct year: a small, bounded set.
-    years = (
-        current.join(ids, "patent_id", "left_semi").select("year")
-        .unionByName(changes.select("year"))
-        .distinct()
-    )
-    touched = current.join(F.broadcast(years), current["year"].eqNullSafe(years["year"]), "left_semi")
+    left = current.join(ids, "patent_id", "left_semi").select("year").distinct()
+    # One value per distinct year: a small, bounded set.
+    losing = {r["year"] for r in left.collect()}
+    gaining = {r["year"] for r in changes.select("year").distinct().collect()}
+    touched = current.where(_in_years([*losing | gaining]))
     rewritten = touched.join(ids, "patent_id", "left_anti").unionByName(changes).checkpoint(eager=True)
-    # A partition left without rows would not be replaced by a dynamic
-    # overwrite; then the whole table is rewritten instead.
-    emptied = years.join(rewritten.select("year").distinct(), years["year"].eqNullSafe(
-        rewritten["year"]), "left_anti")
-    if emptied.limit(1).count():
-        rewritten = current.join(ids, "patent_id", "left_anti").unionByName(changes).checkpoint(
-            eager=True
-        )
-        mode = "static"
-    else:
-        mode = "dynamic"
+    filled = {r["year"] for r in rewritten.select("year").distinct().collect()}
     (
         rewritten.write.mode("overwrite")
-        .option("partitionOverwriteMode", mode)
+        .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year")
         .parquet(table_path)
     )
+    for year in losing - filled:
+        _empty_year(spark, table_path, year)
     return spark.read.schema(schema).parquet(table_path)
 
 
