@@ -423,13 +423,15 @@ def approx_company_leaders(
 def company_year_trends(
     comp_pairs: DataFrame, inv_pairs: DataFrame, patents: DataFrame, companies: DataFrame
 ) -> DataFrame:
-    """``company_id, name, year, patent_count``: bridge patents per company-year."""
+    """``company_id, name, year, patent_count``: bridge patents per company-year.
+
+    Names join the counts, so a company's rows never meet in one task."""
     return (
         _with_inventor(comp_pairs, inv_pairs)
         .join(patents.select("patent_id", "year").filter(F.col("year").isNotNull()), "patent_id")
-        .join(companies.select("company_id", "name"), "company_id")
-        .groupBy("company_id", "name", "year")
+        .groupBy("company_id", "year")
         .agg(F.count(F.lit(1)).alias("patent_count"))
+        .join(companies.select("company_id", "name"), "company_id")
         .select("company_id", "name", "year", "patent_count")
     )
 
@@ -634,13 +636,12 @@ def bridge_coverage_by_year(
     return per.select("year", "patents", "in_bridge", round_ratio("in_bridge", "patents", 4).alias("share"))
 
 
-def company_country_mix(relationships: DataFrame, inventors: DataFrame) -> DataFrame:
+def company_country_mix(comp_pairs: DataFrame, country_pairs: DataFrame) -> DataFrame:
     """``company_id, country, patent_count``: a company's distinct bridge
-    patents by the countries of the inventors on them."""
+    patents by the countries of the inventors on them. ``country_pairs`` are
+    the distinct ``(country, patent_id)`` of :func:`country_patents`."""
     return (
-        relationships.join(inventors.select("inventor_id", "country"), "inventor_id")
-        .select("company_id", "country", "patent_id")
-        .distinct()
+        comp_pairs.join(country_pairs, "patent_id")
         .groupBy("company_id", "country")
         .agg(F.count(F.lit(1)).alias("patent_count"))
     )

@@ -54,6 +54,10 @@ def publish_tables(
     return union_batches(counts)
 
 
+#: Most files per year in the year-partitioned patents table.
+YEAR_FILES = 16
+
+
 def read_published(spark: SparkSession, prefix: str = "") -> dict[str, DataFrame]:
     """The four published catalog tables by name."""
     return {name: spark.table(f"{prefix}{name}") for name in PUBLISHED}
@@ -62,8 +66,10 @@ def read_published(spark: SparkSession, prefix: str = "") -> dict[str, DataFrame
 def publish_by_year(patents: DataFrame, path: str) -> DataFrame:
     """Write patents partitioned by ``year`` (null years in their own
     folder), so a year filter reads only that year's files. Returns
-    ``year, row_count`` from the written table."""
-    conform(patents, "patents").write.mode("overwrite").partitionBy("year").parquet(path)
+    ``year, row_count`` from the written table. Rows are gathered by year and
+    a bucket of their id first, so a year has a few files, not one per task."""
+    bucket = F.pmod(F.xxhash64("patent_id"), F.lit(YEAR_FILES))
+    conform(patents, "patents").repartition("year", bucket).write.mode("overwrite").partitionBy("year").parquet(path)
     back = patents.sparkSession.read.schema(CLEAN_SCHEMAS["patents"]).parquet(path)
     return back.groupBy("year").agg(F.count(F.lit(1)).alias("row_count"))
 

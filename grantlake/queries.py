@@ -598,9 +598,13 @@ def sql_query(
     text: str = REPEAT_INVENTORS_BY_SQL,
     args: dict | None = None,
 ) -> DataFrame:
-    """Caller-supplied parameterised SQL over the four clean tables (by
-    default, inventors with at least two bridge patents)."""
+    """Caller-supplied parameterised SQL over the four published tables (by
+    default, inventors with at least two bridge patents). The tables are
+    published first, so no reference to one cleans the feeds again."""
+    from grantlake.plans.publish import publish_tables as _publish
+    from grantlake.plans.publish import read_published
     from grantlake.plans.sql_queries import run_sql
+    from grantlake.session import run_folder
 
     t = _t(spark, folder)
     tables = {
@@ -609,7 +613,10 @@ def sql_query(
         "companies": t.companies,
         "relationships": t.relationships,
     }
-    return run_sql(spark, tables, text, args if args is not None else {"min_patents": 2, "top_n": 10})
+    prefix = _prefix("sql")
+    _publish(tables, run_folder(spark, "published"), "replace", prefix)
+    values = args if args is not None else {"min_patents": 2, "top_n": 10}
+    return run_sql(spark, read_published(spark, prefix), text, values)
 
 
 # ------------------------------------------------------------ grant mix
@@ -625,7 +632,7 @@ def claims_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def company_country_mix(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return A.company_country_mix(t.relationships, t.inventors)
+    return A.company_country_mix(t.company_pairs, _country_pairs(t))
 
 
 def inventor_first_year(spark: SparkSession, folder: str) -> DataFrame:
