@@ -35,3 +35,11 @@ def list_names(spark: SparkSession, folder: str, dirs: bool | None = None) -> li
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """True when a Spark write into ``folder`` committed (``_SUCCESS``)."""
     return exists(spark, f"{folder.rstrip('/')}/_SUCCESS")
+
+
+def move_folder(spark: SparkSession, made: str, target: str) -> None:
+    """Rename a finished folder to ``target``, which must not exist yet."""
+    source, fs = _fs(spark, made)
+    goal, _ = _fs(spark, target)
+    if fs.exists(goal) or not fs.rename(source, goal):
+        raise FileExistsError(f"cannot move {made} to {target}")

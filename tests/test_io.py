@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from grantlake.plans import publish
+from grantlake.plans.jobs import full_refresh, read_clean_tables
 from grantlake.plans.reports import patent_report, write_report_csvs, write_report_json
 from grantlake.schemas import CLEAN_SCHEMAS
 from grantlake.sources import clean_files, delimited, landing
@@ -127,7 +128,7 @@ def test_landing_appends_once(spark, scratch):
     ]
     again = landing.land_all(spark, os.path.join(scratch, "in"), raw_root).collect()
     assert again == []
-    table = spark.read.parquet(os.path.join(raw_root, "raw_patents"))
+    table = spark.read.parquet(os.path.join(raw_root, "raw_patents.parquet"))
     assert sorted((r.src_file, r.src_line, r.patent_id, r.patent_title) for r in table.collect()) == [
         ("grant_20200107_000.tsv", 2, " 1", "x\ty"),
         ("grant_20200107_000.tsv", 3, "2", None),
@@ -135,13 +136,62 @@ def test_landing_appends_once(spark, scratch):
     ]
 
 
-def test_landing_rejects_a_changed_header(spark, scratch):
+def test_landing_rejects_other_columns(spark, scratch):
     incoming = os.path.join(scratch, "in", "raw_patents")
     os.makedirs(incoming)
     _write(os.path.join(incoming, "a.csv"), "patent_id,patent_title\n1,x\n")
-    _write(os.path.join(incoming, "b.csv"), "patent_title,patent_id\nx,1\n")
-    with pytest.raises(ValueError):
+    _write(os.path.join(incoming, "b.csv"), "patent_id,patent_title,patent_date\n1,x,2020-01-07\n")
+    with pytest.raises(ValueError, match="b.csv"):
         landing.land_all(spark, os.path.join(scratch, "in"), os.path.join(scratch, "raw"))
+    assert landing.new_files(spark, incoming, os.path.join(scratch, "raw", "raw_patents.parquet")) == ["a.csv", "b.csv"]
+
+
+def test_landing_continues_after_a_stop(spark, scratch, monkeypatch):
+    incoming, table = os.path.join(scratch, "in"), os.path.join(scratch, "raw.parquet")
+    os.makedirs(incoming)
+    _write(os.path.join(incoming, "a.csv"), "patent_id,patent_title\n1,x\n2,y\n")
+    landing.land_feed(spark, incoming, table)
+    os.remove(os.path.join(table, "batch=1", "_SUCCESS"))
+    _write(os.path.join(incoming, "b c.csv"), "patent_title,patent_id\nz,3\n")
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m:
+        m.setattr(landing, "move_folder", stop)
+        with pytest.raises(KeyboardInterrupt):
+            landing.land_feed(spark, incoming, table)
+    assert spark.read.parquet(table).count() == 2
+    assert [tuple(r) for r in landing.land_feed(spark, incoming, table).collect()] == [("b c.csv", 1)]
+    assert landing.land_feed(spark, incoming, table).collect() == []
+    got = spark.read.parquet(table).select("patent_id", "patent_title", "src_file", "src_line").collect()
+    assert sorted(map(tuple, got)) == [("1", "x", "a.csv", 2), ("2", "y", "a.csv", 3), ("3", "z", "b c.csv", 2)]
+
+
+def test_delivery_files_to_clean_tables(spark, scratch):
+    # Made-up deliveries; the two patent files order their columns differently.
+    files = {
+        "raw_patents/a.tsv": "patent_id\tpatent_date\tpatent_title\n1\t2020-01-07\tLamp\n",
+        "raw_patents/b.csv": "patent_title,patent_id,patent_date\nValve,2,2021-03-02\n",
+        "raw_patents/c.csv": "patent_date,patent_title,patent_id\n2022-05-03,Pump,3\n",
+        "raw_abstracts/a.tsv": "patent_id\tpatent_abstract\n1\tIt glows.\n",
+        "raw_inventors/a.csv": "patent_id,inventor_id,disambig_inventor_name_first,disambig_inventor_name_last,location_id\n"
+        "1,i1,Ada,Example,L1\n3,i1,Ada,Example,L1\n",
+        "raw_assignees/a.csv": "patent_id,assignee_id,disambig_assignee_individual_name_first,"
+        "disambig_assignee_individual_name_last,disambig_assignee_organization\n3,c1,,,Example Works\n",
+        "raw_locations/a.csv": "location_id,disambig_country\nL1,US\n",
+    }
+    for name, text in files.items():
+        os.makedirs(os.path.dirname(os.path.join(scratch, "in", name)), exist_ok=True)
+        _write(os.path.join(scratch, "in", name), text)
+    raw, clean = os.path.join(scratch, "raw"), os.path.join(scratch, "clean")
+    landing.land_all(spark, os.path.join(scratch, "in"), raw)
+    counts = full_refresh(spark, raw, clean, os.path.join(scratch, "reports"), table_prefix="t_land_").collect()
+    assert {r.table_name: r.row_count for r in counts} == {
+        "locations": 1, "patents": 3, "inventors": 1, "companies": 1, "relationships": 1,
+    }
+    patents = read_clean_tables(spark, clean)["patents"].select("patent_id", "title", "year").collect()
+    assert sorted(map(tuple, patents)) == [("1", "Lamp", 2020), ("2", "Valve", 2021), ("3", "Pump", 2022)]
 
 
 def test_publish_replace_and_append(spark, scratch):
