@@ -249,21 +249,13 @@ def integrity_audit(
     """``table_name, check_name, violations`` of the declared constraints:
     primary keys, not-null columns and the bridge's foreign keys."""
 
-    def pk(df: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
-        return _pk(df, table, keys)
-
-    def not_null(df: DataFrame, table: str, col: str) -> DataFrame:
-        return df.agg(F.count_if(F.col(col).isNull()).alias("violations")).select(
-            F.lit(table).alias("table_name"),
-            F.lit(f"not_null_{col}").alias("check_name"),
-            "violations",
-        )
-
-    def fk(col: str, dim: DataFrame) -> DataFrame:
+    def foreign_key(col: str, dim: DataFrame) -> DataFrame:
+        # Rows are counted per id first, so the join sees each id once.
         return (
-            relationships.select(col)
+            relationships.groupBy(col)
+            .agg(F.count(F.lit(1)).alias("n"))
             .join(dim.select(col), col, "left_anti")
-            .agg(F.count(F.lit(1)).alias("violations"))
+            .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations"))
             .select(
                 F.lit("relationships").alias("table_name"),
                 F.lit(f"foreign_key_{col}").alias("check_name"),
@@ -271,38 +263,40 @@ def integrity_audit(
             )
         )
 
+    bridge_ids = ["patent_id", "inventor_id", "company_id"]
     checks = [
-        pk(patents, "patents", ["patent_id"]),
-        pk(inventors, "inventors", ["inventor_id"]),
-        not_null(inventors, "inventors", "name"),
-        pk(companies, "companies", ["company_id"]),
-        not_null(companies, "companies", "name"),
-        pk(relationships, "relationships", ["patent_id", "inventor_id", "company_id"]),
-        not_null(relationships, "relationships", "patent_id"),
-        not_null(relationships, "relationships", "inventor_id"),
-        not_null(relationships, "relationships", "company_id"),
-        fk("patent_id", patents),
-        fk("inventor_id", inventors),
-        fk("company_id", companies),
+        _key_and_nulls(patents, "patents", ["patent_id"], []),
+        _key_and_nulls(inventors, "inventors", ["inventor_id"], ["name"]),
+        _key_and_nulls(companies, "companies", ["company_id"], ["name"]),
+        _key_and_nulls(relationships, "relationships", bridge_ids, bridge_ids),
+        foreign_key("patent_id", patents),
+        foreign_key("inventor_id", inventors),
+        foreign_key("company_id", companies),
     ]
     return union_batches(checks).select(
         "table_name", "check_name", F.col("violations").cast("long")
     )
 
 
-def _pk(df: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:
-    # rows - distinct non-null keys, from one grouping: each key group adds
-    # (its rows - 1); rows with a null key part count in full.
-    per = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    has_null = F.lit(False)
-    for k in keys:
-        has_null = has_null | F.col(k).isNull()
-    return per.agg(
-        F.coalesce(
-            F.sum(F.when(has_null, F.col("n")).otherwise(F.col("n") - 1)), F.lit(0)
-        ).alias("violations")
-    ).select(
-        F.lit(table).alias("table_name"), F.lit("primary_key").alias("check_name"), "violations"
+def _key_and_nulls(
+    df: DataFrame, table: str, keys: Sequence[str], required: Sequence[str]
+) -> DataFrame:
+    """Violations of a table's primary key and not-null columns in one pass.
+
+    The key's are rows less distinct non-null keys: each key adds its rows
+    less one, and rows with a null key part count in full.
+    """
+    per_key = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"),
+        *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in required],
+    )
+    has_null = F.greatest(F.lit(False), *[F.col(k).isNull() for k in keys])
+    found = {"primary_key": F.sum(F.when(has_null, F.col("n")).otherwise(F.col("n") - 1))}
+    found |= {f"not_null_{c}": F.sum(f"null_{c}") for c in required}
+    counted = per_key.agg(*[F.coalesce(v, F.lit(0)).alias(name) for name, v in found.items()])
+    rows = [F.struct(F.lit(name).alias("check_name"), F.col(name).alias("violations")) for name in found]
+    return counted.select(F.inline(F.array(*rows))).select(
+        F.lit(table).alias("table_name"), "check_name", "violations"
     )
 
 

@@ -378,18 +378,27 @@ def _pairs(raw: DataFrame, feed: str, id_name: str) -> DataFrame:
             clean_text(id_name).alias(id_name),
         )
         .dropna()
-        .distinct()
     )
 
 
+def inventor_pair_lines(raw_inventors: DataFrame) -> DataFrame:
+    """``(patent_id, inventor_id)`` of every inventor line that has both."""
+    return _pairs(raw_inventors, "inventors", "inventor_id")
+
+
+def company_pair_lines(raw_assignees: DataFrame) -> DataFrame:
+    """``(patent_id, company_id)`` of every assignee line that has both."""
+    return _pairs(raw_assignees, "companies", "company_id")
+
+
 def inventor_pairs(raw_inventors: DataFrame) -> DataFrame:
     """Distinct ``(patent_id, inventor_id)`` of the inventor lines."""
-    return _pairs(raw_inventors, "inventors", "inventor_id")
+    return inventor_pair_lines(raw_inventors).distinct()
 
 
 def company_pairs(raw_assignees: DataFrame) -> DataFrame:
     """Distinct ``(patent_id, company_id)`` of the assignee lines."""
-    return _pairs(raw_assignees, "companies", "company_id")
+    return company_pair_lines(raw_assignees).distinct()
 
 
 def build_relationships(inv_pairs: DataFrame, comp_pairs: DataFrame) -> DataFrame:

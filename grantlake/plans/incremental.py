@@ -24,9 +24,7 @@ from grantlake.plans.sql_text import CLEAN_TABLES_SQL, clean_sql, iso_date_sql
 from grantlake.schemas import CLEAN_SCHEMAS, SOURCE_ORDER
 from grantlake.sources.files import is_complete, list_names
 from grantlake.streaming.state import (
-    all_deltas,
     deltas_before,
-    latest_snapshot,
     snapshot_before,
     upsert_by_position,
     write_delta,
@@ -76,7 +74,14 @@ def refresh(spark: SparkSession, raw: Mapping[str, DataFrame], state_dir: str) -
 
     def fresh(feed: str) -> DataFrame:
         seen = done.filter(F.col("feed") == feed).select("src_file")
-        return raw[feed].join(seen, "src_file", "left_anti")
+        # Two narrow columns tell when the first new file landed. Its landing
+        # time is a filter that the scan uses to skip what landed earlier.
+        landed = raw[feed].select("src_file", "loaded_at").join(seen, "src_file", "left_anti")
+        first = landed.agg(F.min(F.unix_micros("loaded_at"))).first()[0]
+        recent = F.col("loaded_at").isNull()
+        if first is not None:
+            recent |= F.col("loaded_at") >= F.timestamp_micros(F.lit(first))
+        return raw[feed].where(recent).join(seen, "src_file", "left_anti")
 
     new = {feed: fresh(feed) for feed in raw}
 
@@ -134,16 +139,17 @@ def refresh(spark: SparkSession, raw: Mapping[str, DataFrame], state_dir: str) -
 def current_tables(spark: SparkSession, state_dir: str) -> dict[str, DataFrame]:
     """The five clean tables as of the last committed refresh run."""
     root = state_dir.rstrip("/")
+    run = _next_run(spark, root)  # what a stopped run left has this number
+
+    def table(name: str) -> DataFrame:
+        return snapshot_before(spark, f"{root}/{name}", run, STATE[name])
+
     return {
-        "locations": latest_snapshot(spark, f"{root}/locations", STATE["locations"]).select(
-            "location_id", "country"
-        ),
-        "patents": latest_snapshot(spark, f"{root}/patents", STATE["patents"]),
-        "inventors": latest_snapshot(spark, f"{root}/inventors", STATE["inventors"]),
-        "companies": latest_snapshot(spark, f"{root}/companies", STATE["companies"]).select(
-            "company_id", "name"
-        ),
-        "relationships": all_deltas(spark, f"{root}/relationships", _PAIRS["relationships"]),
+        "locations": table("locations").select("location_id", "country"),
+        "patents": table("patents"),
+        "inventors": table("inventors"),
+        "companies": table("companies").select("company_id", "name"),
+        "relationships": deltas_before(spark, f"{root}/relationships", run, _PAIRS["relationships"]),
     }
 
 

@@ -25,6 +25,7 @@ from grantlake.plans.reports import patent_report, write_report_csvs, write_repo
 from grantlake.plans.sql_text import CLEAN_TABLES_SQL
 from grantlake.plans.tables import PatentTables, read_raw_feeds
 from grantlake.schemas import SOURCE_ORDER
+from grantlake.session import run_folder
 
 CLEAN_TABLE_NAMES = ("locations", "patents", "inventors", "companies", "relationships")
 
@@ -113,19 +114,20 @@ def analysis_reports(
     top_inv = A.top_inventors(inv_counts, inventors, top_n)
     top_comp = A.top_companies(comp_counts, companies, top_n)
     trends = A.trends_over_time(patents)
-    shares = A.country_share(countries, patents, top_n, keep_count=True)
-    write_report_csvs(
-        {
-            "top_inventors": top_inv,
-            "top_companies": top_comp,
-            "top_countries": countries,
-            "trends_over_time": trends,
-        },
-        report_dir,
-    )
-    report = patent_report(total, top_inv, top_comp, shares)
-    write_report_json(report, report_dir)
     spark = patents.sparkSession
+    # Each small result is computed once; both kinds of file are made from it.
+    results = {
+        "top_inventors": top_inv,
+        "top_companies": top_comp,
+        "top_countries": countries,
+        "trends_over_time": trends,
+    }
+    folder = run_folder(spark, "reports")
+    saved = {name: _write(df, f"{folder}/{name}") for name, df in results.items()}
+    write_report_csvs(saved, report_dir)
+    shares = A.country_share(saved["top_countries"], patents, top_n, keep_count=True)
+    report = patent_report(total, saved["top_inventors"], saved["top_companies"], shares)
+    write_report_json(report, report_dir)
     return spark.read.schema(report.schema).json(f"{report_dir.rstrip('/')}/patent_report.json")
 
 

@@ -218,12 +218,14 @@ def approx_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_country_counts(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    return A.approx_country_counts(t.inventor_pairs, t.company_pairs, t.inventors)
+    lines = C.inventor_pair_lines(t.raw["inventors"])  # sketches ignore repeats
+    return A.approx_country_counts(lines, t.company_pairs, t.inventors)
 
 
 def approx_company_leaders(spark: SparkSession, folder: str, n: int = 15) -> DataFrame:
     t = _t(spark, folder)
-    return A.approx_company_leaders(t.company_pairs, t.inventor_pairs, t.companies, n)
+    lines = C.company_pair_lines(t.raw["companies"])  # sketches ignore repeats
+    return A.approx_company_leaders(lines, t.inventor_pairs, t.companies, n)
 
 
 def company_year_trends(spark: SparkSession, folder: str) -> DataFrame:
@@ -358,9 +360,12 @@ def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def integrity_audit(spark: SparkSession, folder: str) -> DataFrame:
     from grantlake.plans.audits import integrity_audit as _audit
+    from grantlake.session import run_folder
 
     t = _t(spark, folder)
-    return _audit(t.patent_records, t.inventors, t.companies, t.relationships)
+    bridge = run_folder(spark, "bridge")  # several checks read it
+    t.relationships.write.parquet(bridge)
+    return _audit(t.patent_records, t.inventors, t.companies, spark.read.parquet(bridge))
 
 
 def location_resolution(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Streaming maintenance of clean tables, the bridge and figures.
 
 Each job reads landed raw files as a file stream (``maxFilesPerTrigger``
-bounds a micro-batch), and a ``foreachBatch`` sink merges the batch into
-Parquet state (see :mod:`grantlake.streaming.state`). Merges are by source
+bounds a micro-batch), and a ``foreachBatch`` sink brings Parquet tables up to
+date (see :mod:`grantlake.streaming.state`). Merges are by source
 position, so files may arrive in any order and a late line is never
 dropped: no watermark is used because corrections can land years after
 their grant week. Progress is kept in the checkpoint folder; a restarted
@@ -26,8 +26,10 @@ from grantlake.schemas import (
 )
 from grantlake.streaming.state import (
     all_deltas,
+    append_newest,
     deltas_before,
     latest_snapshot,
+    newest_rows,
     run_to_end,
     snapshot_before,
     upsert_by_position,
@@ -37,17 +39,7 @@ from grantlake.streaming.state import (
 
 ORDER = list(SOURCE_ORDER)
 _POS = "src_file string, src_line bigint"
-ABSTRACT_STATE = f"patent_id string, abstract string, {_POS}"
-RECORD_STATE = (
-    "patent_id string, title string, filing_date date, year int, raw_date string, "
-    f"inline_abstract string, patent_type string, num_claims int, {_POS}"
-)
 CLEAN_PATENTS = "patent_id string, title string, abstract string, filing_date date, year int"
-RECORD_COLUMNS = [
-    "patent_id", "title", "filing_date", "year", "raw_date", "inline_abstract",
-    "patent_type", "num_claims", *ORDER,
-]
-CLEAN_COLUMNS = ["patent_id", "title", "abstract", "filing_date", "year"]
 
 
 def file_stream(
@@ -73,26 +65,32 @@ def _tag(df: DataFrame, feed: str, columns: dict[str, str]) -> DataFrame:
 def latest_abstracts(
     spark: SparkSession,
     abstracts_dir: str,
-    schema: T.StructType,
+    feed_schema: T.StructType,
     state_root: str,
     checkpoint: str,
     max_files: int | None = None,
 ) -> DataFrame:
     """Keep the abstract lookup current; the last line in source order wins.
 
+    Spark's state store holds each id's winning line, so a micro-batch reads
+    only its own files and appends the ids that they touch.
+
     Returns the lookup (``patent_id, abstract``) after all landed files.
     """
     root = f"{state_root.rstrip('/')}/abstracts"
+    schema = "patent_id string, abstract string"
+    lines = C.abstract_lines(file_stream(spark, abstracts_dir, feed_schema, max_files), ORDER)
+    latest = (
+        lines.groupBy("patent_id")
+        .agg(F.max(F.struct(*ORDER, "abstract")).alias("line"))
+        .select("patent_id", "line.abstract")
+    )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        lines = C.abstract_lines(batch, ORDER)
-        prev = snapshot_before(batch.sparkSession, root, batch_id, ABSTRACT_STATE)
-        new, _ = upsert_by_position(prev, lines, ["patent_id"], ORDER, last=True)
-        write_snapshot(new, root, batch_id)
+    def save(rows: DataFrame, batch_id: int) -> None:
+        append_newest(rows, root, batch_id, schema, "patent_id")
 
-    stream = file_stream(spark, abstracts_dir, schema, max_files)
-    run_to_end(stream.writeStream.foreachBatch(merge), checkpoint)
-    return latest_snapshot(spark, root, ABSTRACT_STATE).select("patent_id", "abstract")
+    run_to_end(latest.writeStream.outputMode("update").foreachBatch(save), checkpoint)
+    return newest_rows(spark, root, schema, "patent_id")
 
 
 # ------------------------------------------------------------ clean patents
@@ -124,35 +122,15 @@ def clean_patents_stream(
 ) -> DataFrame:
     """Maintain clean patents from the patent and abstract streams.
 
-    Both feeds run in one query (a union), so a single sink updates the
-    patent records (first line wins), the abstract lookup (last line wins)
-    and, for the ids a batch touches, the clean patents table. Returns the
-    clean patents after all landed files.
+    Both feeds run in one query (a union) grouped by patent. Spark's state
+    store holds each patent's first record line and last abstract line, so a
+    micro-batch reads only its own files and appends the patents that they
+    touch. Returns the clean patents after all landed files.
     """
-    root = state_root.rstrip("/")
-    rec_root, abs_root, out_root = f"{root}/records", f"{root}/abstracts", f"{root}/patents"
+    root = f"{state_root.rstrip('/')}/patents"
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        pats = batch.filter(F.col("feed") == "patents").select(*RECORD_COLUMNS)
-        abss = batch.filter(F.col("feed") == "abstracts").select(
-            "patent_id", "abstract", *ORDER
-        )
-        prev_rec = snapshot_before(s, rec_root, batch_id, RECORD_STATE)
-        prev_abs = snapshot_before(s, abs_root, batch_id, ABSTRACT_STATE)
-        prev_out = snapshot_before(s, out_root, batch_id, CLEAN_PATENTS)
-        rec, _ = upsert_by_position(prev_rec, pats, ["patent_id"], ORDER, last=False)
-        absl, _ = upsert_by_position(prev_abs, abss, ["patent_id"], ORDER, last=True)
-        write_snapshot(rec, rec_root, batch_id)
-        write_snapshot(absl, abs_root, batch_id)
-        rec = s.read.schema(RECORD_STATE).parquet(f"{rec_root}/v={batch_id}")
-        absl = s.read.schema(ABSTRACT_STATE).parquet(f"{abs_root}/v={batch_id}")
-        touched = batch.select("patent_id").distinct()
-        fresh = C.attach_abstracts(rec.join(touched, "patent_id", "left_semi"), absl).select(
-            *CLEAN_COLUMNS
-        )
-        out = prev_out.join(touched, "patent_id", "left_anti").unionByName(fresh)
-        write_snapshot(out, out_root, batch_id)
+    def save(rows: DataFrame, batch_id: int) -> None:
+        append_newest(rows, root, batch_id, CLEAN_PATENTS, "patent_id")
 
     pat_stream = C.patent_lines(file_stream(spark, patents_dir, patents_schema, max_files), ORDER)
     abs_stream = C.abstract_lines(
@@ -161,8 +139,25 @@ def clean_patents_stream(
     both = _tag(pat_stream, "patents", _PATENT_STREAM_COLS).unionByName(
         _tag(abs_stream, "abstracts", _PATENT_STREAM_COLS)
     )
-    run_to_end(both.writeStream.foreachBatch(merge), checkpoint)
-    return latest_snapshot(spark, out_root, CLEAN_PATENTS)
+    record = F.struct(*ORDER, "title", "filing_date", "year", "inline_abstract")
+    text = F.struct(*ORDER, "abstract")
+    patents = (
+        both.groupBy("patent_id")
+        .agg(
+            F.min(F.when(F.col("feed") == "patents", record)).alias("record"),
+            F.max(F.when(F.col("feed") == "abstracts", text)).alias("text"),
+        )
+        .where(F.col("record").isNotNull())
+        .select(
+            "patent_id",
+            "record.title",
+            F.coalesce("text.abstract", "record.inline_abstract", F.lit("")).alias("abstract"),
+            "record.filing_date",
+            "record.year",
+        )
+    )
+    run_to_end(patents.writeStream.outputMode("update").foreachBatch(save), checkpoint)
+    return newest_rows(spark, root, CLEAN_PATENTS, "patent_id")
 
 
 # ------------------------------------------------------------ bridge

@@ -9,14 +9,21 @@ may have left half-written.
   batch. A batch reads the newest committed snapshot older than itself.
 * Delta tables: ``<root>/batch=<batch>`` holds only what a batch added.
   A batch reads the deltas of earlier batches.
+* Appended tables: deltas hold the current rows of the keys that a batch
+  changed, computed in Spark's own state store; the latest one per key counts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from grantlake.operators.dedup import dedup_last, pick_by_order
 from grantlake.sources.files import is_complete, list_names
 
+#: Batches between two whole copies of a table that grows by appended rows.
+COMPACT_EVERY = 20
+
 
 def _versions(spark: SparkSession, root: str, prefix: str) -> list[int]:
     out = []
@@ -71,14 +78,40 @@ def all_deltas(spark: SparkSession, root: str, schema: str) -> DataFrame:
     return deltas_before(spark, root, 1 << 62, schema)
 
 
+def append_newest(rows: DataFrame, root: str, batch_id: int, schema: str, key: str) -> None:
+    """Add a batch's current rows to a table that :func:`newest_rows` reads.
+
+    Every COMPACT_EVERY batches the table is also saved as a whole, so readers
+    open few folders and a batch in between reads none of the table.
+    """
+    write_delta(rows, root, batch_id)
+    if (batch_id + 1) % COMPACT_EVERY == 0:
+        write_snapshot(newest_rows(rows.sparkSession, root, schema, key, batch_id), root, batch_id)
+
+
+def newest_rows(spark: SparkSession, root: str, schema: str, key: str, last: int = 1 << 62) -> DataFrame:
+    """One row per key: the one that the latest batch up to ``last`` wrote for it."""
+    whole = [v for v in _versions(spark, root, "v=") if v < last and is_complete(spark, f"{root}/v={v}")]
+    base = whole[-1] if whole else -1
+    later = [
+        f"{root}/batch={b}"
+        for b in _versions(spark, root, "batch=")
+        if base < b <= last and is_complete(spark, f"{root}/batch={b}")
+    ]
+    table = snapshot_before(spark, root, base + 1, schema)
+    if not later:
+        return table
+    added = spark.read.schema(f"{schema}, batch bigint").option("basePath", root).parquet(*later)
+    rows = table.withColumn("batch", F.lit(-1).cast("long")).unionByName(added)
+    return dedup_last(rows, [key], ["batch"]).select(*table.columns)
+
+
 def upsert_by_position(
     previous: DataFrame, delta: DataFrame, keys: list[str], order: list[str], last: bool
 ) -> tuple[DataFrame, DataFrame]:
     """Merge ``delta`` into ``previous`` keeping, per key, the first (or
     last) row by ``order``. Only keys present in ``delta`` are recomputed.
     Returns the new table and the recomputed rows."""
-    from grantlake.operators.dedup import pick_by_order
-
     touched = delta.select(*keys).distinct()
     candidates = previous.join(touched, keys, "left_semi").unionByName(delta)
     payload = [c for c in previous.columns if c not in keys and c not in order]
@@ -101,8 +134,10 @@ def run_to_end(writer, checkpoint: str, max_files: int | None = None):
 
 __all__ = [
     "all_deltas",
+    "append_newest",
     "deltas_before",
     "latest_snapshot",
+    "newest_rows",
     "run_to_end",
     "snapshot_before",
     "upsert_by_position",

@@ -34,11 +34,11 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
     )
     session = builder.getOrCreate()
-    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None) and not session.conf.get(
-        "spark.checkpoint.dir", None
-    ):
+    if not session.conf.get("spark.checkpoint.dir", None):
         # Tests run on one machine; a cluster names a shared folder instead.
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="grantlake-ckpt-"))
+        session.stop()
+        folder = tempfile.mkdtemp(prefix="grantlake-ckpt-")
+        session = builder.config("spark.checkpoint.dir", folder).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
 

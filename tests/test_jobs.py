@@ -14,6 +14,7 @@ from grantlake import queries as q
 from grantlake.plans import incremental, jobs
 from grantlake.plans.tables import PatentTables, read_raw_feeds
 from grantlake.streaming import jobs as S
+from grantlake.streaming.state import COMPACT_EVERY, append_newest, newest_rows, write_snapshot
 from tests.conftest import as_bag
 
 CLEAN = ("locations", "patents", "inventors", "companies", "relationships")
@@ -83,6 +84,30 @@ def test_incremental_refresh_equals_full_refresh(spark, folder, batch, scratch):
     assert {r.table_name: r.row_count for r in again.collect()}["relationships"] == batch.relationships.count()
 
 
+def test_a_stopped_refresh_shows_the_run_before(spark, folder, scratch):
+    raw = read_raw_feeds(spark, folder)
+    cutoff = F.to_timestamp(F.lit("2025-01-01 00:00:00"))
+    early = {k: v.filter(F.col("loaded_at") < cutoff) for k, v in raw.items()}
+    incremental.refresh(spark, early, scratch)
+    before = {n: df.count() for n, df in incremental.current_tables(spark, scratch).items()}
+    # What a run leaves that stops before it records its files.
+    for name in ("patents", "locations"):
+        write_snapshot(spark.createDataFrame([], incremental.STATE[name]), f"{scratch}/{name}", 1)
+    after = {n: df.count() for n, df in incremental.current_tables(spark, scratch).items()}
+    assert after == before and before["patents"] > 0
+
+
+def test_appended_tables_keep_the_latest_row_and_survive_replays(spark, scratch):
+    schema = "k string, v int"
+    for batch in [*range(COMPACT_EVERY + 2), COMPACT_EVERY + 1]:  # the last batch is run twice
+        rows = spark.createDataFrame([("all", batch), (f"k{batch}", None)], schema)
+        append_newest(rows, scratch, batch, schema, "k")
+    last = COMPACT_EVERY + 1
+    want = [("all", last), *((f"k{b}", None) for b in range(last + 1))]
+    assert as_bag(newest_rows(spark, scratch, schema, "k").collect()) == as_bag(want)
+    assert os.path.exists(f"{scratch}/v={COMPACT_EVERY - 1}/_SUCCESS")
+
+
 def test_corrections_upsert_is_idempotent(spark, folder):
     first = as_bag(q.patent_corrections_upsert(spark, folder).collect())
     t = PatentTables.from_folder(spark, folder)
