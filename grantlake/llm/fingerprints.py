@@ -17,8 +17,9 @@ HASHES = 2
 BITS = 62
 MODULUS = 1 << 31
 
-#: Words hashed together to measure likeness.
-GROUP = f"(?:[^{SPACE}]+[{SPACE}]*){{1,3}}"
+#: Words hashed together to measure likeness: every word starts a group of up to
+#: three of its line, so an added or removed word changes only the groups at it.
+GROUP = f"(?=([^{SPACE}]++(?:[{SPACE}]++[^{SPACE}]++){{0,2}}))[^{SPACE}]++"
 
 
 def fingerprint_texts(texts: DataFrame, keys: Sequence[str], text_col: str = "text") -> DataFrame:
@@ -36,13 +37,13 @@ def fingerprint_texts(texts: DataFrame, keys: Sequence[str], text_col: str = "te
         *keys,
         F.xxhash64("fp_paragraph").alias("fp_0"),
         F.xxhash64(F.lit(1), "fp_paragraph").alias("fp_1"),
-        F.posexplode_outer(F.regexp_extract_all("fp_paragraph", F.lit(GROUP), F.lit(0))).alias("fp_nth", "fp_words"),
+        F.posexplode_outer(F.regexp_extract_all("fp_paragraph", F.lit(GROUP), F.lit(1))).alias("fp_nth", "fp_words"),
     ).select(
         *keys,
         F.coalesce(F.col("fp_nth") == 0, F.lit(True)).alias("fp_first"),
         "fp_0",
         "fp_1",
-        *[F.when(F.col("fp_words").isNotNull(), F.xxhash64(F.lit(i), F.rtrim("fp_words"))).alias(f"h{i}") for i in range(HASHES)],
+        *[F.when(F.col("fp_words").isNotNull(), F.xxhash64(F.lit(i), "fp_words")).alias(f"h{i}") for i in range(HASHES)],
     )
     half = BITS // 2
     exact = [
