@@ -12,7 +12,7 @@ from grantlake.llm.components import connected_components
 from grantlake.llm.groups import links_within
 from grantlake.llm.staging import block_of, staged
 
-TABLES = 8
+TABLES = 16
 #: Lattice blocks of eight projected dimensions that make up one cell.
 FACTORS = 2
 #: Nearest lattice points tried per block: the home cell and its neighbours.
@@ -155,6 +155,11 @@ def link_near_vectors(
     vectors are compared once and counted with their multiplicity. Links are
     then counted between all members of a component, block against block.
 
+    Two vectors that nothing else ties together are missed if they share no cell.
+    With 16 tables that befell none of 400,000 random pairs in 64 dimensions,
+    half of cosine 0.95 to 0.96 and half of 0.9501; with 8 tables, 37 and 96 of
+    200,000 each. A smaller ``least`` needs more tables.
+
     Returns ``id_col, n_links, component_id, kept``, one row per input row.
     Vectors that are null, empty, zero, or hold null or non-finite components
     link with nothing. Rows repeating an id are rows of their own; a component

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from grantlake.llm.components import connected_components
-from grantlake.llm.vectors import lattice_points, link_near_vectors
+from grantlake.llm.vectors import TABLES, lattice_keys, lattice_points, link_near_vectors
 
 
 def test_links_equal_those_of_all_pairs(spark):
@@ -41,6 +41,17 @@ def test_lattice_points_lie_on_e8_and_are_nearest():
     assert (((points[:, 0] - x) ** 2).sum(axis=1) <= 1 + 1e-9).all()
 
 
+def test_lone_pairs_just_above_the_least_cosine_share_a_cell():
+    rng = np.random.default_rng(3)
+    unit = lambda x: x / np.linalg.norm(x, axis=1)[:, None]
+    a = unit(rng.normal(size=(5000, 64)))
+    away = rng.normal(size=a.shape)
+    away = unit(away - (away * a).sum(axis=1)[:, None] * a)
+    b = 0.9501 * a + np.sqrt(1 - 0.9501**2) * away
+    x, y = (lattice_keys(v, TABLES, 7).reshape(len(v), TABLES, -1) for v in (a, b))
+    assert (x[:, :, :, None] == y[:, :, None, :]).any(axis=(1, 2, 3)).all()
+
+
 def test_components_of_chains_stars_and_nothing(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 160)] + [(7, 7), (None, 3), (500, 499)]
     table = spark.createDataFrame(links, "a long, b long")
