@@ -12,12 +12,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantlake.llm import lines, mixing, near_text, packing, quality, secret_scan, toxicity, vectors
+from grantlake.llm import bpe_tree, lines, mixing, near_text, packing, quality, secret_scan, toxicity, vectors, whitening
 from grantlake.llm.staging import text_of
 from grantlake.session import run_folder
 
 #: The vocabulary that documents are packed with, in the tokenizer folder.
 VOCABULARY = "byte_bpe_50k.json"
+#: The vocabulary for texts in many languages, as token ranks.
+RANKS = "byte_bpe_multi_50k.tiktoken"
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -86,3 +88,51 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Documents grouped by shared runs of five words, and which one to keep."""
     return near_text.near_duplicate_groups(_table(spark, sf_dir, "documents"))
+
+
+def encoded_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Token ids of every document as a digest, and a digest of what they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
+    encoded = bpe_tree.encode_texts(_table(spark, sf_dir, "documents").select("doc_id", "text"), ranks)
+    decoded = bpe_tree.decode_ids(encoded.drop("text"), ranks)
+    return decoded.select(
+        "doc_id",
+        F.expr("cast(octet_length(ids) div 4 as long)").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str, components: int = 32) -> DataFrame:
+    """Every vector's leading whitened components, a row for each.
+
+    Entries are first rounded down to whole 64ths, counted from a million.
+    ``deviation`` is a vector's squared distance from the mean, times the squared
+    number of vectors: a whole number, null where a long can't hold it.
+    """
+    rows = _table(spark, sf_dir, "embeddings").where(whitening.usable(F.col("embedding"))).select(
+        "vec_id", F.transform("embedding", lambda c: F.floor(64 * c.cast("double")) + 1_000_000).alias("steps")
+    )
+    model = whitening.fit_whitening(rows, "steps", components)
+    if model is None:
+        return spark.createDataFrame(
+            [], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+        )
+    n = F.lit(model.count).cast("long")
+    sums = rows.agg(*[F.sum(F.get("steps", F.lit(i))) for i in range(len(model.origin))]).first()
+    distances = F.zip_with("steps", F.array(*[F.lit(s).cast("long") for s in sums]), lambda x, s: n * x - s)
+    deviation = F.aggregate(distances, F.lit(0).cast("long"), lambda acc, d: F.try_add(acc, F.try_multiply(d, d)))
+    explained = F.array(*[F.lit(float(v / model.trace)) for v in model.values])
+    return (
+        whitening.whiten_vectors(rows, model, "steps")
+        .select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("at") + 1).alias("component"),
+            n.alias("n"),
+            "deviation",
+            "whitened",
+            F.get(explained, F.col("at")).alias("explained"),
+            F.lit(model.identity_error).alias("identity_error"),
+        )
+    )
