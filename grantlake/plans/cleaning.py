@@ -315,8 +315,8 @@ def company_lines(
     order_by: Sequence[str] = SOURCE_ORDER,
     individual_fallback: bool = True,
 ) -> DataFrame:
-    """Every keyed assignee line: ``company_id, name, assignee_type`` and
-    the order.
+    """Every keyed assignee line: ``company_id, name, assignee_type,
+    organization`` and the order.
 
     The name is the organisation, else (per row) the individual's first and
     last name, else Unknown Company.
@@ -338,6 +338,7 @@ def company_lines(
         clean_text("company_id").alias("company_id"),
         F.coalesce(clean_text("name"), fallback, F.lit(UNKNOWN_COMPANY)).alias("name"),
         _optional_text(df, "assignee_type").alias("assignee_type"),
+        clean_text("name").alias("organization"),
         *order_by,
     ).filter(F.col("company_id").isNotNull())
     return rows
@@ -348,7 +349,7 @@ def company_records(
     order_by: Sequence[str] = SOURCE_ORDER,
     individual_fallback: bool = True,
 ) -> DataFrame:
-    """First line per stripped company id: ``company_id, name`` and order."""
+    """First line per stripped company id (columns of :func:`company_lines`)."""
     rows = company_lines(raw_assignees, order_by, individual_fallback)
     return dedup_first(rows, ["company_id"], order_by)
 

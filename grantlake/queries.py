@@ -677,3 +677,50 @@ def grant_lag(spark: SparkSession, folder: str) -> DataFrame:
 def bridge_coverage_by_year(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
     return A.bridge_coverage_by_year(t.patent_records, t.inventor_pairs, t.company_pairs)
+
+
+# ------------------------------------------------------------ search, people, companies, history
+
+
+def prior_art_search(spark: SparkSession, folder: str, since: str = "2025-01-01", k: int = 10) -> DataFrame:
+    """The most similar earlier patents of every recently filed one."""
+    from grantlake.plans.prior_art import prior_art
+
+    return prior_art(_t(spark, folder).patents, since, k)
+
+
+def inventor_teams(spark: SparkSession, folder: str, min_shared: int = 2) -> DataFrame:
+    """Inventors who repeatedly patent together, by team."""
+    from grantlake.plans.inventor_careers import inventor_teams as _teams
+    from grantlake.session import staged
+
+    return _teams(staged(_t(spark, folder).inventor_pairs, "inventor-pairs"), min_shared)
+
+
+def inventor_company_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Between which companies inventors move, and when."""
+    from grantlake.plans.inventor_careers import company_moves
+
+    t = _t(spark, folder)
+    return company_moves(t.relationships, t.patent_records, t.companies)
+
+
+def patent_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every state of the patents table with its period, and read it back."""
+    from grantlake.plans.history import write_patent_history
+    from grantlake.session import run_folder
+
+    t = _t(spark, folder)
+    return write_patent_history(t.raw["patents"], t.raw["abstracts"], f"{run_folder(spark, 'history')}/patents")
+
+
+def company_consolidation(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies with the id they go by and the patents of all their ids; writes
+    the relationships under those ids."""
+    from grantlake.plans import portfolios as P
+    from grantlake.session import staged
+
+    t = _t(spark, folder)
+    identities = staged(P.company_identities(t.company_records), "identities")
+    consolidated = staged(P.consolidate_relationships(t.relationships, identities), "consolidated-relationships")
+    return P.company_portfolios(identities, consolidated)
