@@ -21,6 +21,7 @@ from grantlake.schemas import (
     COLUMN_ALIASES,
     LANDING_COLUMNS,
     RAW_KEYS,
+    RAW_TABLES,
     REQUIRED_COLUMNS,
     SOURCE_ORDER,
 )
@@ -617,3 +618,28 @@ MISSING_VALUES_SQL = "\nUNION ALL\n".join(
     for t, cols in FEED_HEADERS.items()
     for c in cols
 )
+
+
+def replays_by_file(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Per delivery file, how many of its lines landed more than once.
+
+    Returns ``table_name, src_file, lines`` (distinct), ``replayed_lines`` and
+    ``extra_rows`` (rows beyond one per line), files without replays included.
+    """
+    parts = []
+    for table, df in raw.items():
+        lines = df.groupBy("src_file", "src_line").agg(F.count(F.lit(1)).alias("n"))
+        parts.append(
+            lines.groupBy(F.lit(table).alias("table_name"), "src_file").agg(
+                F.count(F.lit(1)).alias("lines"), F.count_if(F.col("n") > 1).alias("replayed_lines"), F.sum(F.col("n") - 1).alias("extra_rows")
+            )
+        )
+    return union_batches(parts)
+
+
+REPLAYS_BY_FILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, src_file, count(*) AS lines, count(*) FILTER (n > 1) AS replayed_lines, "
+    f"CAST(sum(n - 1) AS BIGINT) AS extra_rows "
+    f"FROM (SELECT src_file, src_line, count(*) AS n FROM {t} GROUP BY ALL) GROUP BY src_file"
+    for t in RAW_TABLES.values()
+)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from grantlake.operators.dedup import union_batches
 from grantlake.plans import cleaning as C
-from grantlake.plans.publish import conform
+from grantlake.plans.publish import conform, read_by_year, write_years
 from grantlake.plans.sql_text import CLEAN_TABLES_SQL, clean_sql, iso_date_sql
 from grantlake.schemas import CLEAN_SCHEMAS, SOURCE_ORDER
 from grantlake.sources.files import is_complete, list_names
@@ -173,45 +173,24 @@ def _in_years(years: list[int | None]):
     return F.col("year").isin(known) | (F.col("year").isNull() if None in years else F.lit(False))
 
 
-def _empty_year(spark: SparkSession, table_path: str, year: int | None) -> None:
-    """Leave a year's partition without rows."""
-    name = "__HIVE_DEFAULT_PARTITION__" if year is None else year
-    rows = spark.createDataFrame([], CLEAN_SCHEMAS["patents"]).drop("year")
-    rows.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/year={name}")
-
-
 def upsert_patents(spark: SparkSession, table_path: str, changes: DataFrame) -> DataFrame:
-    """Merge ``changes`` into the year-partitioned patents table in place.
-
-    A changed id's row is replaced (it may move to another year), new ids
-    are inserted, all other rows stay. Only the years that lose or gain a row
-    are read in full and rewritten; they are staged with a reliable checkpoint
-    first, because they are read and replaced by the same job. A year that
-    loses its last row is emptied on its own, after the row's new place is
-    written: a run that stops in between leaves such a row in both years, and
-    the same changes applied again put that right. Applying them once more
-    leaves the table unchanged. Returns the table.
+    """Merge ``changes`` into the patents table that is kept by year.
+
+    A changed id's row is replaced (it may move to another year), new ids are
+    inserted, all other rows stay. Only the years that lose or gain a row are
+    read in full and written again, beside the old ones; readers see all of them
+    change in one step. A run that stops changes nothing, and the same changes
+    applied again leave the table as it is. Returns the table.
     """
-    schema = CLEAN_SCHEMAS["patents"]
-    current = spark.read.schema(schema).parquet(table_path)
+    current = read_by_year(spark, table_path)
     changes = conform(changes, "patents")
     ids = changes.select("patent_id")
-    left = current.join(ids, "patent_id", "left_semi").select("year").distinct()
     # One value per distinct year: a small, bounded set.
-    losing = {r["year"] for r in left.collect()}
-    gaining = {r["year"] for r in changes.select("year").distinct().collect()}
-    touched = current.where(_in_years([*losing | gaining]))
-    rewritten = touched.join(ids, "patent_id", "left_anti").unionByName(changes).checkpoint(eager=True)
-    filled = {r["year"] for r in rewritten.select("year").distinct().collect()}
-    (
-        rewritten.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year")
-        .parquet(table_path)
-    )
-    for year in losing - filled:
-        _empty_year(spark, table_path, year)
-    return spark.read.schema(schema).parquet(table_path)
+    years = current.join(ids, "patent_id", "left_semi").select("year").union(changes.select("year")).distinct()
+    touched = [r["year"] for r in years.collect()]
+    rest = current.where(_in_years(touched)).join(ids, "patent_id", "left_anti")
+    write_years(rest.unionByName(changes), table_path, touched)
+    return read_by_year(spark, table_path)
 
 
 # ------------------------------------------------------------ SQL statements

@@ -1,15 +1,21 @@
-"""Who patents together, and between which companies inventors move."""
+"""Who patents together, who may be one person, and between which companies
+inventors move."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from grantlake.functions.text import WHITESPACE
 from grantlake.operators.components import connected_components
 from grantlake.operators.joins import join_hot_keys
-from grantlake.plans.sql_text import CLEAN_TABLES_SQL
+from grantlake.plans.sql_text import CLEAN_TABLES_SQL, clean_sql
+from grantlake.schemas import UNKNOWN_COUNTRY, UNKNOWN_INVENTOR
 from grantlake.session import staged
 
+#: Names shorter than this must be equal to match.
+LEAST_EDITED = 8
+
 
 def repeat_partners(inv_pairs: DataFrame, min_shared: int = 2) -> DataFrame:
     """``a, b, shared``: inventors named together by at least ``min_shared`` patents.
@@ -89,8 +95,115 @@ def company_moves(relationships: DataFrame, patents: DataFrame, companies: DataF
     )
 
 
+def _partners(pairs: DataFrame, inv_pairs: DataFrame, end: str) -> DataFrame:
+    """``a, b, partner``: everybody who has a patent with the ``end`` of each pair."""
+    patents = inv_pairs.select("patent_id", F.col("inventor_id").alias(end))
+    others = inv_pairs.select("patent_id", F.col("inventor_id").alias("partner"))
+    return pairs.select("a", "b").join(patents, end).join(others, "patent_id").select("a", "b", "partner").distinct()
+
+
+def name_matches(inventors: DataFrame, relationships: DataFrame, inv_pairs: DataFrame) -> DataFrame:
+    """Inventors who are probably one person under two ids.
+
+    Two match if their names are equal, or differ by one character when both have
+    LEAST_EDITED, if they share a company, and if no patent names both. Case and
+    the width of gaps don't count.
+
+    Names one edit apart share a spelling with at most one character taken out,
+    so only inventors of one company with such a spelling in common are compared.
+    Returns ``inventor_id, other_id, name, other_name, edits, shared_companies,
+    shared_partners``, the smaller id first.
+    """
+    spelling = F.regexp_replace(F.lower("name"), f"[{WHITESPACE}]+", " ")
+    people = staged(
+        inventors.where(F.col("name") != UNKNOWN_INVENTOR).select("inventor_id", "name", spelling.alias("spelling")), "people"
+    )
+    cut = F.transform(
+        F.sequence(F.lit(1), F.length("spelling")),
+        lambda i: F.concat(F.substring("spelling", F.lit(1), i - 1), F.substring("spelling", i + 1, F.length("spelling"))),
+    )
+    spellings = F.when(F.length("spelling") >= LEAST_EDITED, F.array_distinct(F.concat(F.array("spelling"), cut))).otherwise(F.array("spelling"))
+    staff = relationships.select("inventor_id", "company_id").distinct().join(people, "inventor_id")
+    keyed = staged(
+        staff.select("inventor_id", "company_id", "spelling", F.explode(spellings).alias("part")).select(
+            "inventor_id", "company_id", "spelling", F.xxhash64("company_id", "part").alias("key")
+        ),
+        "spellings",
+    )
+    other = keyed.select("key", F.col("company_id").alias("same"), F.col("inventor_id").alias("b"), F.col("spelling").alias("spelling_b"))
+    edits = F.levenshtein("spelling", "spelling_b")
+    long_enough = F.least(F.length("spelling"), F.length("spelling_b")) >= LEAST_EDITED
+    similar = staged(
+        keyed.withColumnRenamed("inventor_id", "a")
+        .join(other, "key")
+        .where("a < b and company_id = same")
+        .withColumn("edits", edits)
+        .where((F.col("edits") == 0) | ((F.col("edits") == 1) & long_enough))
+        .groupBy("a", "b", "edits")
+        .agg(F.count_distinct("company_id").alias("shared_companies")),
+        "similar-names",
+    )
+    patents_of = lambda end: inv_pairs.select("patent_id", F.col("inventor_id").alias(end))
+    together = similar.select("a", "b").join(patents_of("a"), "a").join(patents_of("b"), ["patent_id", "b"]).select("a", "b").distinct()
+    pairs = staged(similar.join(together, ["a", "b"], "left_anti"), "name-matches")
+    shared = (
+        _partners(pairs, inv_pairs, "a")
+        .join(_partners(pairs, inv_pairs, "b"), ["a", "b", "partner"])
+        .where("partner != a and partner != b")
+        .groupBy("a", "b")
+        .agg(F.count(F.lit(1)).alias("shared_partners"))
+    )
+    named = lambda end, name: people.select(F.col("inventor_id").alias(end), F.col("name").alias(name))
+    return (
+        pairs.join(shared, ["a", "b"], "left")
+        .join(named("a", "name"), "a")
+        .join(named("b", "other_name"), "b")
+        .select(
+            F.col("a").alias("inventor_id"),
+            F.col("b").alias("other_id"),
+            "name",
+            "other_name",
+            "edits",
+            "shared_companies",
+            F.coalesce("shared_partners", F.lit(0)).cast("long").alias("shared_partners"),
+        )
+    )
+
+
+def inventor_mobility(inventor_lines: DataFrame, inventors: DataFrame, locations: DataFrame) -> DataFrame:
+    """Inventors whose lines name more than one location.
+
+    Returns ``inventor_id, first_country`` (the clean inventor's),
+    ``other_countries`` (those of any line, ascending) and ``locations`` (distinct
+    ones named). Lines without a location, and unknown countries, name none.
+    """
+    named = inventor_lines.select("inventor_id", "location_id").dropna().distinct()
+    known = locations.where(F.col("country") != UNKNOWN_COUNTRY)
+    places = (
+        named.join(known, "location_id", "left")
+        .groupBy("inventor_id")
+        .agg(F.count(F.lit(1)).alias("locations"), F.collect_set("country").alias("countries"))
+        .where("locations > 1")
+    )
+    return places.join(inventors.select("inventor_id", F.col("country").alias("first_country")), "inventor_id").select(
+        "inventor_id", "first_country", F.array_sort(F.array_remove("countries", F.col("first_country"))).alias("other_countries"), "locations"
+    )
+
+
 # ------------------------------------------------------------ SQL statements
 
+INVENTOR_MOBILITY_SQL = CLEAN_TABLES_SQL + f"""
+, named AS (
+  SELECT DISTINCT {clean_sql('inventor_id')} AS inventor_id, {clean_sql('location_id')} AS location_id
+  FROM raw_inventors WHERE {clean_sql('inventor_id')} IS NOT NULL AND {clean_sql('location_id')} IS NOT NULL)
+SELECT n.inventor_id, i.country AS first_country,
+       coalesce(list_sort(list_distinct(list(l.country) FILTER (l.country <> 'UNK' AND l.country <> i.country))), []) AS other_countries,
+       count(*) AS locations
+FROM named n JOIN clean_inventors i ON i.inventor_id = n.inventor_id
+LEFT JOIN clean_locations l ON l.location_id = n.location_id
+GROUP BY n.inventor_id, i.country HAVING count(*) > 1
+"""
+
 INVENTOR_TEAMS_SQL = CLEAN_TABLES_SQL.replace("WITH", "WITH RECURSIVE", 1) + """
 , links AS (
   SELECT a.inventor_id AS a, b.inventor_id AS b

@@ -26,6 +26,7 @@ from grantlake.plans.sql_text import CLEAN_TABLES_SQL
 from grantlake.plans.tables import PatentTables, read_raw_feeds
 from grantlake.schemas import SOURCE_ORDER
 from grantlake.session import run_folder
+from grantlake.sources.landing import land_all
 
 CLEAN_TABLE_NAMES = ("locations", "patents", "inventors", "companies", "relationships")
 
@@ -157,6 +158,44 @@ def full_refresh(
     return _count_rows(written, CLEAN_TABLE_NAMES)
 
 
+def refresh_from_deliveries(
+    spark: SparkSession,
+    incoming_dir: str,
+    raw_dir: str,
+    clean_dir: str,
+    report_dir: str,
+    delivery_log: DataFrame | None = None,
+    top_n: int = 10,
+    table_prefix: str = "",
+) -> DataFrame:
+    """One run from delivered feed files to clean tables, published tables and reports.
+
+    Lands every file under ``incoming_dir/<raw table>/`` that ``raw_dir`` lacks,
+    whatever the order and spelling of its headers, and then does a
+    :func:`full_refresh` of all landed lines. A restart lands no line twice. No
+    patent file at all is an error; another missing feed only warns. Returns the
+    published relationships with the names, title and abstract length they lead to.
+    """
+    land_all(spark, incoming_dir, raw_dir, delivery_log)
+    full_refresh(spark, raw_dir, clean_dir, report_dir, top_n, table_prefix)
+    return described_relationships(read_published(spark, table_prefix))
+
+
+def described_relationships(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Each relationship with ``inventor_name, country, company_name, title, year,
+    abstract_length``; patent values are null where the patent is missing."""
+    inventors = tables["inventors"].withColumnRenamed("name", "inventor_name")
+    companies = tables["companies"].withColumnRenamed("name", "company_name")
+    patents = tables["patents"].select("patent_id", "title", "year", F.length("abstract").alias("abstract_length"))
+    return (
+        tables["relationships"]
+        .join(patents, "patent_id", "left")
+        .join(inventors, "inventor_id", "left")
+        .join(companies, "company_id", "left")
+        .select("patent_id", "inventor_id", "company_id", "inventor_name", "country", "company_name", "title", "year", "abstract_length")
+    )
+
+
 def cap_rows(df: DataFrame, cap: int, order) -> DataFrame:
     """The ``cap`` first rows in ``order`` (a total order), distributed."""
     return global_position(df, order, "_pos").filter(F.col("_pos") <= cap).drop("_pos")
@@ -305,6 +344,14 @@ ranked AS (
 SELECT table_name, CAST(position AS INTEGER) AS position, row_key, label FROM ranked WHERE position <= 5
 """
 
+DESCRIBED_RELATIONSHIPS_SQL = CLEAN_TABLES_SQL + """
+SELECT r.patent_id, r.inventor_id, r.company_id, i.name AS inventor_name, i.country, c.name AS company_name,
+       p.title, p.year, CAST(length(p.abstract) AS INTEGER) AS abstract_length
+FROM relationships r LEFT JOIN clean_patents p ON p.patent_id = r.patent_id
+LEFT JOIN clean_inventors i ON i.inventor_id = r.inventor_id
+LEFT JOIN clean_companies c ON c.company_id = r.company_id
+"""
+
 PUBLISHED_COUNTS_SQL = CLEAN_TABLES_SQL + """
 SELECT 'patents' AS table_name, count(*) AS row_count FROM clean_patents
 UNION ALL SELECT 'inventors', count(*) FROM clean_inventors

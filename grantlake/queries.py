@@ -724,3 +724,34 @@ def company_consolidation(spark: SparkSession, folder: str) -> DataFrame:
     identities = staged(P.company_identities(t.company_records), "identities")
     consolidated = staged(P.consolidate_relationships(t.relationships, identities), "consolidated-relationships")
     return P.company_portfolios(identities, consolidated)
+
+
+def patent_topics(spark: SparkSession, folder: str, topics: int = 12) -> DataFrame:
+    """Every patent's main topic, learned from all titles and abstracts."""
+    from grantlake.plans.topics import patent_topics as _topics
+
+    return _topics(_t(spark, folder).patents, topics)
+
+
+def inventor_name_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Inventors who are probably one person under several ids, for review."""
+    from grantlake.plans.inventor_careers import name_matches
+    from grantlake.session import staged
+
+    t = _t(spark, folder)
+    return name_matches(t.inventors, t.relationships, staged(t.inventor_pairs, "inventor-pairs"))
+
+
+def inventor_mobility(spark: SparkSession, folder: str) -> DataFrame:
+    """Inventors whose lines name several locations, with their countries."""
+    from grantlake.plans.inventor_careers import inventor_mobility as _mobility
+
+    t = _t(spark, folder)
+    return _mobility(C.inventor_lines(t.raw["inventors"]), t.inventors, t.locations)
+
+
+def replay_audit_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delivery file, how many of its lines landed more than once."""
+    from grantlake.plans.audits import replays_by_file
+
+    return replays_by_file(_raw_by_table(_t(spark, folder)))

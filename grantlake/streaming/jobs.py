@@ -163,7 +163,6 @@ def clean_patents_stream(
 # ------------------------------------------------------------ bridge
 
 _PAIR = "patent_id string, party_id string"
-_PAIR_COLS = {"patent_id": "string", "party_id": "string"}
 BRIDGE = "patent_id string, inventor_id string, company_id string"
 
 
@@ -189,45 +188,25 @@ def bridge_stream(
 ) -> DataFrame:
     """Maintain the bridge as inventor and assignee lines stream in.
 
-    A batch keeps only pairs not seen before; new triples are the new
-    inventor pairs with every known company pair of the patent, plus the
-    earlier inventor pairs with the new company pairs. They are disjoint
-    from earlier triples and appended to the relationships table as the
-    batch's delta. Returns all triples.
+    Spark's state store holds every distinct pair of either feed, and a new pair
+    is joined to the other feed's pairs of its patent there. So a micro-batch
+    reads only its own files, whatever came before, and each triple appears once.
+    State is kept without a time limit, because a patent's lines may arrive years
+    apart. A batch's triples are appended to the relationships table as its delta.
+    Returns all triples.
     """
-    root = state_root.rstrip("/")
-    ip_root, cp_root, rel_root = f"{root}/inventor_pairs", f"{root}/company_pairs", f"{root}/relationships"
+    root = f"{state_root.rstrip('/')}/relationships"
+    inventors = _pair_lines(file_stream(spark, inventors_dir, inventors_schema, max_files), "inventor_id")
+    assignees = _pair_lines(file_stream(spark, assignees_dir, assignees_schema, max_files), "assignee_id")
+    triples = C.build_relationships(
+        _as(inventors, "inventor_id").dropDuplicates(), _as(assignees, "company_id").dropDuplicates()
+    )
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        prev_ip = deltas_before(s, ip_root, batch_id, _PAIR)
-        prev_cp = deltas_before(s, cp_root, batch_id, _PAIR)
-        new_ip = (
-            batch.filter(F.col("feed") == "inventors").select("patent_id", "party_id").distinct()
-            .join(prev_ip, ["patent_id", "party_id"], "left_anti")
-        )
-        new_cp = (
-            batch.filter(F.col("feed") == "companies").select("patent_id", "party_id").distinct()
-            .join(prev_cp, ["patent_id", "party_id"], "left_anti")
-        )
-        write_delta(new_ip, ip_root, batch_id)
-        write_delta(new_cp, cp_root, batch_id)
-        new_ip = s.read.schema(_PAIR).parquet(f"{ip_root}/batch={batch_id}")
-        new_cp = s.read.schema(_PAIR).parquet(f"{cp_root}/batch={batch_id}")
-        triples = (
-            _as(new_ip, "inventor_id").join(_as(prev_cp.unionByName(new_cp), "company_id"), "patent_id")
-            .unionByName(_as(prev_ip, "inventor_id").join(_as(new_cp, "company_id"), "patent_id"))
-            .select("patent_id", "inventor_id", "company_id")
-        )
-        write_delta(triples, rel_root, batch_id)
+    def save(rows: DataFrame, batch_id: int) -> None:
+        write_delta(rows, root, batch_id)
 
-    inv_stream = _pair_lines(file_stream(spark, inventors_dir, inventors_schema, max_files), "inventor_id")
-    asg_stream = _pair_lines(file_stream(spark, assignees_dir, assignees_schema, max_files), "assignee_id")
-    both = _tag(inv_stream, "inventors", _PAIR_COLS).unionByName(
-        _tag(asg_stream, "companies", _PAIR_COLS)
-    )
-    run_to_end(both.writeStream.foreachBatch(merge), checkpoint)
-    return all_deltas(spark, rel_root, BRIDGE)
+    run_to_end(triples.writeStream.outputMode("append").foreachBatch(save), checkpoint)
+    return all_deltas(spark, root, BRIDGE)
 
 
 # ------------------------------------------------------------ company board
@@ -345,42 +324,25 @@ def first_line_counts_stream(
     """Patents per value of ``attribute`` (``year`` or ``filing_date``) of
     each id's first delivered line, kept current as files land.
 
-    When a batch changes an id's first line, its old value loses one and
-    its new value gains one, so replays and corrections never double count.
-    Returns ``<attribute>, patents``; null values are excluded.
+    Spark's state store holds each id's first line, so a micro-batch reads only
+    its own files and appends the ids that they touch; replays and corrections
+    never count twice. Returns ``<attribute>, patents``; null values are excluded.
     """
     typ = {"year": "int", "filing_date": "date"}[attribute]
-    rec_schema = f"patent_id string, {attribute} {typ}, {_POS}"
-    count_schema = f"{attribute} {typ}, patents bigint"
-    root = state_root.rstrip("/")
-    rec_root, count_root = f"{root}/records", f"{root}/counts"
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        prev = snapshot_before(s, rec_root, batch_id, rec_schema)
-        new, changed = upsert_by_position(prev, batch, ["patent_id"], ORDER, last=False)
-        write_snapshot(new, rec_root, batch_id)
-        touched = batch.select("patent_id").distinct()
-        before = prev.join(touched, "patent_id", "left_semi").select(
-            attribute, F.lit(-1).cast("long").alias("patents")
-        )
-        after = (
-            s.read.schema(rec_schema).parquet(f"{rec_root}/v={batch_id}")
-            .join(touched, "patent_id", "left_semi")
-            .select(attribute, F.lit(1).cast("long").alias("patents"))
-        )
-        prev_counts = snapshot_before(s, count_root, batch_id, count_schema)
-        counts = (
-            prev_counts.unionByName(before).unionByName(after)
-            .filter(F.col(attribute).isNotNull())
-            .groupBy(attribute)
-            .agg(F.sum("patents").cast("long").alias("patents"))
-            .filter(F.col("patents") != 0)
-        )
-        write_snapshot(counts, count_root, batch_id)
+    record_schema = f"patent_id string, {attribute} {typ}"
+    root = f"{state_root.rstrip('/')}/records"
+    lines = C.patent_lines(file_stream(spark, patents_dir, schema, max_files), ORDER)
+    firsts = (
+        lines.groupBy("patent_id").agg(F.min(F.struct(*ORDER, attribute)).alias("line")).select("patent_id", f"line.{attribute}")
+    )
 
-    lines = C.patent_lines(file_stream(spark, patents_dir, schema, max_files), ORDER).select(
-        "patent_id", attribute, *ORDER
+    def save(rows: DataFrame, batch_id: int) -> None:
+        append_newest(rows, root, batch_id, record_schema, "patent_id")
+
+    run_to_end(firsts.writeStream.outputMode("update").foreachBatch(save), checkpoint)
+    return (
+        newest_rows(spark, root, record_schema, "patent_id")
+        .where(F.col(attribute).isNotNull())
+        .groupBy(attribute)
+        .agg(F.count(F.lit(1)).alias("patents"))
     )
-    run_to_end(lines.writeStream.foreachBatch(merge), checkpoint)
-    return latest_snapshot(spark, count_root, count_schema)

@@ -13,8 +13,12 @@ from grantlake.plans import analytics as A
 from grantlake.plans import audits as U
 from grantlake.plans import cleaning as C
 from grantlake.plans import incremental as I
+from grantlake.plans import inventor_careers as P
 from grantlake.plans import jobs as J
 from grantlake.plans import reports as R
+from grantlake.plans.history import PATENT_HISTORY_SQL
+from grantlake.plans.portfolios import COMPANY_PORTFOLIOS_SQL
+from grantlake.plans.prior_art import PRIOR_ART_SQL
 from tests.conftest import as_bag, duck_for
 
 CASES = {
@@ -91,6 +95,13 @@ CASES = {
     "write_clean_csv": (q.write_clean_csv, J.CLEAN_FILE_COUNTS_SQL),
     "write_report_csvs": (q.write_report_csvs, J.REPORT_FILE_COUNTS_SQL),
     "dashboard_refresh": (q.dashboard_refresh, A.SUMMARY_STATS_SQL),
+    "prior_art_search": (q.prior_art_search, PRIOR_ART_SQL),
+    "inventor_teams": (q.inventor_teams, P.INVENTOR_TEAMS_SQL),
+    "inventor_company_moves": (q.inventor_company_moves, P.COMPANY_MOVES_SQL),
+    "inventor_mobility": (q.inventor_mobility, P.INVENTOR_MOBILITY_SQL),
+    "patent_history": (q.patent_history, PATENT_HISTORY_SQL),
+    "company_consolidation": (q.company_consolidation, COMPANY_PORTFOLIOS_SQL),
+    "replay_audit_by_file": (q.replay_audit_by_file, U.REPLAYS_BY_FILE_SQL),
 }
 
 SCALES = ("sf0.001", "odd")

@@ -230,14 +230,16 @@ def test_streams_resume_after_a_stop(spark, data_root, scratch):
     assert as_bag(trends.collect()) == as_bag(q.trends_over_time(spark, folder).collect())
 
 
-def test_upsert_that_stops_keeps_every_untouched_row(spark, scratch, monkeypatch):
+@pytest.mark.parametrize("step", ["conform", "move_folder"])
+def test_upsert_that_stops_changes_nothing(spark, scratch, monkeypatch, step):
+    from grantlake.plans import publish
     from grantlake.schemas import CLEAN_SCHEMAS
 
     day = datetime.date
     rows = [(f"P{y}{i}", "t", "a", day(y, 1, 1), y) for y in (1990, 1991) for i in range(4)]
     rows += [("M1", "moves", "a", day(1999, 1, 1), 1999), ("M2", "moves", "a", None, None)]
     path = f"{scratch}/patents"
-    spark.createDataFrame(rows, CLEAN_SCHEMAS["patents"]).write.partitionBy("year").parquet(path)
+    publish.publish_by_year(spark.createDataFrame(rows, CLEAN_SCHEMAS["patents"]), path)
     moved = [("M1", "moved", "b", day(1991, 2, 2), 1991), ("M2", "moved", "b", day(1992, 2, 2), 1992)]
     changes = spark.createDataFrame(moved, CLEAN_SCHEMAS["patents"])
 
@@ -245,12 +247,10 @@ def test_upsert_that_stops_keeps_every_untouched_row(spark, scratch, monkeypatch
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as m:
-        m.setattr(incremental, "_empty_year", stop)
+        m.setattr(publish, step, stop)
         with pytest.raises(RuntimeError):
             incremental.upsert_patents(spark, path, changes)
-    spark.catalog.refreshByPath(path)
-    found = {tuple(r) for r in spark.read.schema(CLEAN_SCHEMAS["patents"]).parquet(path).collect()}
-    assert set(rows[:8]) | set(moved) <= found
+    assert as_bag(publish.read_by_year(spark, path).collect()) == as_bag(rows)
     for _ in range(2):
         got = as_bag(incremental.upsert_patents(spark, path, changes).collect())
         assert got == as_bag(rows[:8] + moved)
