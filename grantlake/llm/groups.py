@@ -123,6 +123,8 @@ def links_within(members: DataFrame, matcher: Matcher, block: int = 64) -> DataF
     ).otherwise(F.array("part"))
     first = staged(
         dealt.select("key", "id", "payload", "blocks", "least", F.explode(spread).alias("part"))
+        # Joined by key, a group would stay in one task without this.
+        .repartition("key", "part")
         .groupBy("key", "part", (F.col("blocks") == 1).alias("whole"))
         .agg(F.collect_list(F.struct("id", "payload", (F.col("id") == F.col("least")).alias("pivot"))).alias("members"))
         .select("key", "whole", "members")
@@ -153,6 +155,7 @@ def links_within(members: DataFrame, matcher: Matcher, block: int = 64) -> DataF
     )
     second = (
         every.union(again)
+        .repartition("key", "part", "chunk")
         .groupBy("key", "part", "chunk")
         .agg(F.collect_list(F.struct("id", "payload", "pivot")).alias("members"))
         .select("members")

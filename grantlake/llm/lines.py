@@ -78,25 +78,24 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     A line goes when its key has at least ``min_chars`` code points and stands
     in at least ``min_docs`` documents, except in the document with the largest
     id. The other lines stay, joined by newlines. Adds ``n_lines`` (before) and
-    ``n_dropped``. Null texts count as one empty line and stay null unless read
+    ``n_dropped``, in place of columns of those names. Null texts count as one empty line and stay null unless read
     otherwise; rows with the same id are one document when lines are counted,
     but each is cut on its own; an empty table gives an empty result.
     """
-    bitmaps = staged(repeated_line_bitmaps(docs, id_col, text_col, **options), "bitmaps").select(
-        F.col("row_id").alias("cut_id"), F.col("text_id").alias("cut_text"), F.col("dropped").alias("cut_lines"), F.col("words").alias("cut_words")
-    )
-    # The bitmaps grow with the corpus, so they are never broadcast.
-    joined = docs.join(
-        bitmaps.hint("merge"), F.col(id_col).eqNullSafe(F.col("cut_id")) & (F.xxhash64(text_col) == F.col("cut_text")), "left"
-    )
-    word = lambda i: F.coalesce(F.col("cut_words")[F.floor(i / 64)], F.lit(0).cast("long"))
+    cuts = staged(repeated_line_bitmaps(docs, id_col, text_col, **options), "bitmaps")
+    # Columns are named through their tables, so equal names don't clash.
+    text = docs[text_col]
+    joined = docs.join(cuts, docs[id_col].eqNullSafe(cuts["row_id"]) & (F.xxhash64(text) == cuts["text_id"]), "left")
+    word = lambda i: F.coalesce(cuts["words"][F.floor(i / 64)], F.lit(0).cast("long"))
     stays = lambda line, i: F.getbit(word(i), i % 64) == 0
-    kept = F.array_join(F.filter(F.split(text_col, "\n"), stays), "\n")
+    kept = F.array_join(F.filter(F.split(text, "\n"), stays), "\n")
+    whole = F.coalesce(text, F.lit(""))
     return joined.select(
         *[
-            F.when(F.col("cut_lines").isNull(), F.col(c)).otherwise(kept).alias(c) if c == text_col else F.col(c)
+            F.when(cuts["dropped"].isNull(), text).otherwise(kept).alias(c) if c == text_col else docs[c]
             for c in docs.columns
+            if c not in ("n_lines", "n_dropped")
         ],
-        (F.length(text_of(text_col)) - F.length(F.replace(text_of(text_col), F.lit("\n"))) + 1).cast("long").alias("n_lines"),
-        F.coalesce("cut_lines", F.lit(0)).cast("long").alias("n_dropped"),
+        (F.length(whole) - F.length(F.replace(whole, F.lit("\n"))) + 1).cast("long").alias("n_lines"),
+        F.coalesce(cuts["dropped"], F.lit(0)).cast("long").alias("n_dropped"),
     )

@@ -7,10 +7,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.llm.components import connected_components
 from grantlake.llm.groups import links_within
 from grantlake.llm.shingles import mix, shingle_set
 from grantlake.llm.staging import staged
+from grantlake.operators.components import connected_components
 
 #: Independent trees, tokens in a document's minwise sample, nodes that are
 #: compared without further branching, and branches per level below the first.
@@ -20,7 +20,7 @@ LEAF = 64
 BRANCHES = 2
 DEPTH = 6
 #: Share of equal sample tokens from which two documents get an exact check.
-#: A pair of similarity 0.75 falls below it about once in 100,000 times.
+#: A lone pair of similarity 0.75 falls below it about once in 23,000 times.
 LIKELY = 0.52
 
 _ODD = np.random.default_rng(11).integers(0, 2**63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -56,9 +56,12 @@ def _sketch(words: int, trees: int):
     return run
 
 
-def _sample_matcher(payloads):
-    x = np.stack([np.frombuffer(p, dtype="<u2") for p in payloads])
-    return lambda i, others: (x[others] == x[i]).mean(axis=1) >= LIKELY
+def _sample_matcher(likely: float):
+    def matcher(payloads):
+        x = np.stack([np.frombuffer(p, dtype="<u2") for p in payloads])
+        return lambda i, others: (x[others] == x[i]).mean(axis=1) >= likely
+
+    return matcher
 
 
 def _exact_matcher(words: int, percent: int):
@@ -123,18 +126,22 @@ def near_duplicate_groups(
     words: int = 5,
     percent: int = 75,
     trees: int = TREES,
+    likely: float = LIKELY,
 ) -> DataFrame:
     """Group documents that share at least ``percent`` of their word shingles.
 
     Sets are the distinct runs of ``words`` words, A-Z read as a-z. Documents
     with equal sets are one item. Random trees over minwise samples bring
     similar items together; those whose samples agree are then compared on
-    their full sets, recomputed from the whole texts.
-
-    Returns ``id_col, n_shingles, component_id, kept``, one row per input row:
-    ``component_id`` is the least id reachable by links. Null or wordless texts
-    link with nothing. Rows repeating an id keep their own texts. An empty
-    table gives an empty result; other columns are ignored.
+    their full sets, recomputed from the whole texts. ``likely`` is the share of
+    equal samples that it takes; with 0, all that meet in a tree are compared.
+
+    Returns ``id_col, n_shingles, component_id, kept, text_id, group_id``, one row
+    per input row: ``component_id`` is the least id reachable by links. Null or
+    wordless texts link with nothing. Rows repeating an id keep their own texts:
+    ``text_id``, a hash of the text, tells them apart, and ``group_id`` their
+    groups, where the least ids are equal; it is null for wordless texts. An
+    empty table gives an empty result; other columns are ignored.
     """
     rows = docs.select(
         F.col(id_col).alias("row_id"), F.xxhash64(text_col).alias("text_id"), F.col(text_col).alias("text")
@@ -151,14 +158,13 @@ def near_duplicate_groups(
     )
     leaves = chosen_path_leaves(heads, LEAF)
     met = leaves.join(heads, "id").select("key", "id", F.lit(2 * TOKENS).cast("long").alias("size"), "payload")
-    likely = staged(connected_components(links_within(met, _sample_matcher)), "likely")
+    likely = staged(connected_components(links_within(met, _sample_matcher(likely))), "likely")
 
     wanted = staged(
         likely.join(heads, "id").select(F.col("root").alias("key"), "id", "head.row_id", "head.text_id"), "wanted"
     )
-    # The wanted rows grow with the corpus, so they are never broadcast.
     texts = (
-        rows.join(wanted.hint("merge"), (rows.row_id.eqNullSafe(wanted.row_id)) & (rows.text_id == wanted.text_id))
+        rows.join(wanted, (rows.row_id.eqNullSafe(wanted.row_id)) & (rows.text_id == wanted.text_id))
         .select("key", "id", F.octet_length("text").cast("long").alias("size"), F.col("text").alias("payload"))
         .dropDuplicates(["key", "id"])
     )
@@ -167,10 +173,12 @@ def near_duplicate_groups(
     least = staged(heads.select("id", "head.row_id").join(groups, "id", "left")
                    .select("id", F.coalesce("root", "id").alias("root"), "row_id"), "roots")
     names = staged(least.groupBy("root").agg(F.min("row_id").alias("component_id")), "names")
-    named = staged(least.join(names, "root").select("id", "component_id"), "named")
-    return sketches.select("row_id", "n_shingles", "id").join(named, "id", "left").select(
+    named = staged(least.join(names, "root").select("id", "root", "component_id"), "named")
+    return sketches.select("row_id", "text_id", "n_shingles", "id").join(named, "id", "left").select(
         F.col("row_id").alias(id_col),
         "n_shingles",
         F.coalesce("component_id", "row_id").alias("component_id"),
         F.coalesce(F.col("row_id") == F.coalesce("component_id", "row_id"), F.lit(False)).alias("kept"),
+        "text_id",
+        F.col("root").alias("group_id"),
     )

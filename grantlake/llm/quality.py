@@ -112,7 +112,8 @@ def train_grades(
     """Fit a model on at most ``most_rows`` rated documents, chosen by a hash of their id.
 
     Ratings may be any ordered integers. Null ratings and ids are left out; a
-    document rated more than once counts with each rating.
+    document rated more than once counts with each rating. Where ids repeat in
+    ``docs`` too, at most twice ``most_rows`` rated texts are used.
     """
     chosen = (
         ratings.where(F.col(grade_col).isNotNull() & F.col(id_col).isNotNull())

@@ -32,9 +32,39 @@ RULES = {
     "hex": Rule(r"[0-9a-f]+", 16),
 }
 
+#: Matches whose positions are summed up in one list.
+BLOCK = 256
+
 LEDGER = "blob string, kind string, version int, spans array<struct<start:int,end:int>>"
 
 
+def _walk(parts: Column, start: Column, least: int) -> Column:
+    """Spans of the parts with a value of at least ``least`` characters."""
+    none = F.expr("cast(array() as array<struct<start:int,end:int>>)")
+
+    def step(acc: Column, p: Column) -> Column:
+        span = F.struct((acc["at"] + p["gap"]).alias("start"), (acc["at"] + p["gap"] + p["size"]).alias("end"))
+        return F.struct(
+            span["end"].alias("at"),
+            F.when(p["value"] >= least, F.concat(acc["spans"], F.array(span))).otherwise(acc["spans"]).alias("spans"),
+        )
+
+    return F.aggregate(parts, F.struct(start.alias("at"), none.alias("spans")), step)["spans"]
+
+
+def _walk_blocks(parts: Column, least: int) -> Column:
+    """:func:`_walk` over blocks of matches: growing lists are copied at each step,
+    so they must stay short."""
+    blocks = F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(parts) - 1, F.lit(0)), F.lit(BLOCK)), lambda i: F.slice(parts, i + 1, F.lit(BLOCK))
+    )
+    width = lambda block: F.aggregate(block, F.lit(0), lambda acc, p: acc + p["gap"] + p["size"])
+    starts = lambda bs: F.aggregate(bs, F.array(F.lit(0)), lambda acc, b: F.concat(acc, F.array(F.element_at(acc, -1) + width(b))))
+    # A list of one element names its value, which is then computed once.
+    named = F.transform(F.array(blocks), lambda bs: F.zip_with(bs, F.slice(starts(bs), F.lit(1), F.size(bs)), lambda b, s: _walk(b, s, least)))
+    return F.flatten(F.element_at(named, 1))
+
+
 def rule_spans(text: Column, rule: Rule) -> Column:
     """Start and end (exclusive, in code points) of a rule's matches.
 
@@ -49,25 +79,9 @@ def rule_spans(text: Column, rule: Rule) -> Column:
         values,
         lambda p, v: F.struct(p["gap"].alias("gap"), p["size"].alias("size"), F.length(v).alias("value")),
     )
-    none = F.expr("cast(array() as array<struct<start:int,end:int>>)")
-    walked = F.aggregate(
-        parts,
-        F.struct(F.lit(0).alias("at"), none.alias("spans")),
-        lambda acc, p: F.struct(
-            (acc["at"] + p["gap"] + p["size"]).alias("at"),
-            F.when(
-                p["value"] >= rule.least,
-                F.concat(
-                    acc["spans"],
-                    F.array(F.struct((acc["at"] + p["gap"]).alias("start"), (acc["at"] + p["gap"] + p["size"]).alias("end"))),
-                ),
-            )
-            .otherwise(acc["spans"])
-            .alias("spans"),
-        ),
-    )["spans"]
+    spans = F.element_at(F.transform(F.array(parts), lambda p: _walk_blocks(p, rule.least)), 1)
     may_match = F.contains(text, F.lit(rule.hint)) if rule.hint else F.rlike(text, F.lit(_long_enough(rule)))
-    return F.when(may_match, walked).otherwise(none)
+    return F.when(may_match, spans).otherwise(F.expr("cast(array() as array<struct<start:int,end:int>>)"))
 
 
 def _long_enough(rule: Rule) -> str:

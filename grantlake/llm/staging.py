@@ -2,28 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from grantlake.session import run_folder
+from grantlake.session import staged
+
+__all__ = ["SPACE", "block_of", "staged", "text_of"]
 
 #: ASCII white space as a regular-expression class body.
 SPACE = r"\x20\x09-\x0D"
 
 
-def staged(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` below ``spark.checkpoint.dir`` and read it back.
-
-    The copy cuts the lineage: a lost executor costs the tasks that were
-    running on it, never the steps before. It also gives the next join exact
-    sizes, so adaptive execution can split hot keys.
-    """
-    spark = df.sparkSession
-    path = run_folder(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
-
-
 def text_of(name: str = "text") -> Column:
     """The text column with null read as the empty text."""
     return F.coalesce(F.col(name), F.lit(""))

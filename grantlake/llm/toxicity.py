@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import unicodedata
+from bisect import bisect_right
 from collections import Counter
 from dataclasses import dataclass
 
@@ -23,9 +24,14 @@ _SIGNS = re.compile(r"(?<=[^\W_])[@$!](?=[^\W_])")
 
 
 def _fold_table() -> dict[int, str]:
-    """Look-alikes and, for accented Latin letters, the plain letter."""
+    """Look-alikes and, for accented and full-width Latin letters, the plain letter.
+
+    Combining marks go.
+    """
     plain = {c: unicodedata.normalize("NFKD", chr(c))[0] for c in range(0xC0, 0x250)}
-    return {c: p for c, p in plain.items() if p.isascii() and p.isalpha()} | {ord(k): v for k, v in LOOK_ALIKES.items() if k not in "@$!"}
+    wide = {0xFEE0 + ord(c): c for c in "abcdefghijklmnopqrstuvwxyz"} | {0xFF10 + int(d): LOOK_ALIKES.get(d, d) for d in "0123456789"}
+    marks = dict.fromkeys(range(0x300, 0x370))
+    return marks | wide | {c: p for c, p in plain.items() if p.isascii() and p.isalpha()} | {ord(k): v for k, v in LOOK_ALIKES.items() if k not in "@$!"}
 
 
 _FOLD = _fold_table()
@@ -74,7 +80,15 @@ def weigh(automaton: ahocorasick.Automaton, words: list[str]) -> float:
             harmless.append((end - size, end))
         else:
             best[end - size] = max(weight, best.get(end - size, 0.0))
-    total = sum(w for at, w in best.items() if not any(a <= at < b for a, b in harmless))
+    starts, ends = [], []
+    for a, b in sorted(harmless):
+        if ends and a <= ends[-1]:
+            ends[-1] = max(ends[-1], b)
+        else:
+            starts.append(a)
+            ends.append(b)
+    in_phrase = lambda at: (i := bisect_right(starts, at)) and at < ends[i - 1]
+    total = sum(w for at, w in best.items() if not in_phrase(at))
     return total / np.sqrt(len(words) + 20)
 
 
