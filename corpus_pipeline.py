@@ -11,31 +11,63 @@ from grantlake.llm.staging import staged
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality model, fitted on the rated ones, accepts."""
+    """Documents that the quality model, fitted on the rated ones, accepts.
+
+    A null text is judged as an empty one; repeated rows are judged alike. With
+    fewer than two different ratings, everything is accepted.
+    """
     model = quality.train_grades(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), "quality")
     return quality.grade_documents(docs, model).where("accepted").select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that stand in many of them."""
+    """Documents without the lines that stand in many of them.
+
+    Every document stays, even one that loses all its lines; null texts stay null.
+    Columns ``n_chars``, ``n_lines`` and ``n_dropped`` are brought up to date where
+    there are any.
+    """
     cut = lines.drop_repeated_lines(docs).select(docs.columns)
     return cut.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cut
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, the one with the least id, of every group of near copies."""
-    kept = near_text.near_duplicate_groups(docs).where("kept or doc_id is null").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept.distinct(), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    """One document, the one with the least id, of every group of near copies.
+
+    Rows that repeat an id with other texts are documents of their own; of rows
+    equal in id and text one stays. Documents without words have no near copies.
+    """
+    groups = staged(near_text.near_duplicate_groups(docs), "groups")
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id")
+    heads = groups.where("group_id is not null").groupBy("group_id").agg(F.min(name).alias("head")).select("head.doc_id", "head.text_id")
+    rows = groups.groupBy(F.col("doc_id").alias("kept_id"), F.col("text_id").alias("kept_text")).agg(
+        F.count(F.lit(1)).alias("kept_copies"), F.first("group_id").alias("group")
+    )
+    is_head = F.col("kept_id").eqNullSafe(F.col("doc_id")) & (F.col("kept_text") == F.col("text_id"))
+    kept = staged(rows.where("group is null").unionByName(rows.where("group is not null").join(heads, is_head, "left_semi")), "kept")
+    same = docs["doc_id"].eqNullSafe(kept["kept_id"]) & (F.xxhash64(docs["text"]) == kept["kept_text"])
+    once = docs.join(kept.where("kept_copies = 1"), same, "left_semi")
+    repeated = kept.where("kept_copies > 1")
+    if repeated.isEmpty():
+        return once
+    return once.union(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sources at their target weights: some documents repeat, others are left out."""
+    """Sources at their target weights: some documents repeat, others are left out.
+
+    Documents without words take no part. A repeated document keeps its id.
+    """
     mixed = mixing.mix_sources(docs)
     return mixed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else mixed
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where every piece of the mixed documents lies in the training sequences."""
+    """Where every piece of the mixed documents lies in the training sequences.
+
+    Each copy of a repeated document has pieces of its own, under the same id and
+    piece numbers; their place in a sequence tells them apart.
+    """
     return packing.pack_documents(docs, tokenizer_path())
 
 
