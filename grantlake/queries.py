@@ -755,3 +755,53 @@ def replay_audit_by_file(spark: SparkSession, folder: str) -> DataFrame:
     from grantlake.plans.audits import replays_by_file
 
     return replays_by_file(_raw_by_table(_t(spark, folder)))
+
+
+def patent_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write one nested JSON document per patent and read them back."""
+    from grantlake.plans import patent_documents as D
+    from grantlake.session import run_folder
+
+    t = _t(spark, folder)
+    inventor_places = D.listed_parties(t.raw["inventors"], "inventors", "inventor_id", "inventor_sequence")
+    company_places = D.listed_parties(t.raw["companies"], "companies", "company_id", "assignee_sequence")
+    documents = D.patent_documents(t.patents, inventor_places, company_places, t.inventors, t.companies)
+    return D.write_documents(documents, f"{run_folder(spark, 'documents')}/patents")
+
+
+def assignee_suggestions(spark: SparkSession, folder: str, max_days: int = 1095) -> DataFrame:
+    """The likely company of patents without one, from their inventors' other patents."""
+    from grantlake.plans.assignee_suggestions import assignee_suggestions as _suggestions
+    from grantlake.session import staged
+
+    t = _t(spark, folder)
+    inv_pairs, comp_pairs = staged(t.inventor_pairs, "inventor-pairs"), staged(t.company_pairs, "company-pairs")
+    return _suggestions(t.patent_records, inv_pairs, comp_pairs, t.companies, max_days)
+
+
+def emerging_terms(spark: SparkSession, folder: str, since: str = "2021-01-01", min_patents: int = 5) -> DataFrame:
+    """Words and phrases that spread in recent patents."""
+    from grantlake.plans.emerging_terms import emerging_terms as _terms
+
+    return _terms(_t(spark, folder).patents, since, min_patents)
+
+
+def innovation_hubs(spark: SparkSession, folder: str, radius_km: float = 100) -> DataFrame:
+    """Regions where inventors concentrate, by the coordinates of their locations."""
+    from grantlake.plans import innovation_hubs as H
+
+    t = _t(spark, folder)
+    return H.innovation_hubs(H.located_places(t.raw["locations"]), H.patent_places(t.raw["inventors"]), radius_km)
+
+
+def delivery_withdrawal(
+    spark: SparkSession, folder: str, start: str = "2024-12-01 00:00:00+00:00", stop: str = "2025-01-01 00:00:00+00:00"
+) -> DataFrame:
+    """Refresh the clean tables from all lines, then take back what landed in a period."""
+    from grantlake.plans.incremental import refresh, withdraw
+    from grantlake.session import run_folder
+
+    raw = _t(spark, folder).raw
+    root = run_folder(spark, "withdrawal")
+    refresh(spark, raw, root)
+    return withdraw(spark, raw, root, start, stop)

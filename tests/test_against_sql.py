@@ -16,7 +16,11 @@ from grantlake.plans import incremental as I
 from grantlake.plans import inventor_careers as P
 from grantlake.plans import jobs as J
 from grantlake.plans import reports as R
+from grantlake.plans.assignee_suggestions import ASSIGNEE_SUGGESTIONS_SQL
+from grantlake.plans.emerging_terms import EMERGING_TERMS_SQL
 from grantlake.plans.history import PATENT_HISTORY_SQL
+from grantlake.plans.innovation_hubs import INNOVATION_HUBS_SQL
+from grantlake.plans.patent_documents import PATENT_DOCUMENTS_SQL
 from grantlake.plans.portfolios import COMPANY_PORTFOLIOS_SQL
 from grantlake.plans.prior_art import PRIOR_ART_SQL
 from tests.conftest import as_bag, duck_for
@@ -102,6 +106,11 @@ CASES = {
     "patent_history": (q.patent_history, PATENT_HISTORY_SQL),
     "company_consolidation": (q.company_consolidation, COMPANY_PORTFOLIOS_SQL),
     "replay_audit_by_file": (q.replay_audit_by_file, U.REPLAYS_BY_FILE_SQL),
+    "delivery_withdrawal": (q.delivery_withdrawal, I.WITHDRAWN_DELIVERY_SQL),
+    "patent_documents": (q.patent_documents, PATENT_DOCUMENTS_SQL),
+    "assignee_suggestions": (q.assignee_suggestions, ASSIGNEE_SUGGESTIONS_SQL),
+    "emerging_terms": (q.emerging_terms, EMERGING_TERMS_SQL),
+    "innovation_hubs": (q.innovation_hubs, INNOVATION_HUBS_SQL),
 }
 
 SCALES = ("sf0.001", "odd")
