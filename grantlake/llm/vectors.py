@@ -18,6 +18,9 @@ FACTORS = 2
 #: Nearest lattice points tried per block: the home cell and its neighbours.
 PROBES = 3
 SCALE = 0.7
+#: Vectors of one block when the links inside a component are counted. Each vector
+#: is sent once per block of its component.
+COUNTED = 512
 
 
 def _coset(x: np.ndarray, shift: float) -> tuple[np.ndarray, np.ndarray]:
@@ -193,7 +196,7 @@ def link_near_vectors(
     grouped = staged(connected_components(links), "components")
 
     sizes = staged(
-        grouped.groupBy("root").agg(F.count(F.lit(1)).alias("n")).withColumn("blocks", F.ceil(F.col("n") / 64)), "sizes"
+        grouped.groupBy("root").agg(F.count(F.lit(1)).alias("n")).withColumn("blocks", F.ceil(F.col("n") / COUNTED)), "sizes"
     )
     dealt = (
         grouped.join(sizes, "root")
@@ -211,10 +214,10 @@ def link_near_vectors(
         .agg(F.sum("links").alias("links"))
     )
     named = grouped.join(classes, "id").groupBy("root").agg(F.min("least_row").alias("component_row"))
+    named = grouped.join(named, "root").select("id", "component_row")
     labels = staged(
         classes.select("id", "copies", "least_row")
-        .join(grouped, "id", "left")
-        .join(named, "root", "left")
+        .join(named, "id", "left")
         .join(counts, "id", "left")
         .select(
             "id",
@@ -223,9 +226,12 @@ def link_near_vectors(
         ),
         "labels",
     )
-    return rows.select("row_id", "id").join(labels, "id", "left").select(
+    # Unusable rows have no id to join by; together they would fill one task.
+    alone = rows.where("id is null").select("row_id", F.lit(0).cast("long").alias("n_links"), F.col("row_id").alias("component_id"))
+    linked = rows.where("id is not null").select("row_id", "id").join(labels, "id").select("row_id", F.col("n_links").cast("long"), "component_id")
+    return linked.unionByName(alone).select(
         F.col("row_id").alias(id_col),
-        F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
+        "n_links",
         F.coalesce("component_id", "row_id").alias("component_id"),
         F.coalesce(F.col("row_id") == F.coalesce("component_id", "row_id"), F.lit(False)).alias("kept"),
     )
