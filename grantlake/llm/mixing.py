@@ -42,6 +42,13 @@ def source_targets(sizes: dict, weights: Sequence[float], most: float) -> dict:
     return targets
 
 
+def _random_place(row_id: Column, text_id: Column, seed: int) -> Column:
+    """Where a row stands in its source's random order; equal rows share a place."""
+    return F.struct(
+        F.shiftrightunsigned(F.xxhash64(F.lit(seed), row_id, text_id), 16).alias("key"), row_id.alias("row_id"), text_id.alias("text_id")
+    )
+
+
 def take_by_weight(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -84,10 +91,9 @@ def take_by_weight(
         [(r["source"], r["size"], targets[r["source"]], max(1, -(-r["n"] // BUCKET))) for r in totals],
         "name string, source_size long, target double, buckets long",
     )
-    key = F.xxhash64(F.lit(seed), "row_id", "text_id")
     keyed = (
         sized.join(F.broadcast(budgets), F.col("source").eqNullSafe(F.col("name")))
-        .withColumn("key", F.shiftrightunsigned(key, 16))
+        .withColumn("key", _random_place(F.col("row_id"), F.col("text_id"), seed)["key"])
         .withColumn("bucket", F.expr("key div (281474976710656 div buckets + 1)"))
         .drop("name", "buckets")
     )
@@ -114,30 +120,51 @@ def take_by_weight(
     )
 
 
-def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", **options) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", seed: int = 17, **options
+) -> DataFrame:
     """The mixed corpus itself, with the columns of ``docs``.
 
     A document appears once for every whole time it is taken; the one where a
     source's budget ends appears with only the words still due. Options are
     those of :func:`take_by_weight`, which also defines the odd cases;
     documents of which nothing is taken are left out.
+
+    Every source is cut at one place of its random order, so a small table of
+    cuts tells how often a document is taken, and no text is shuffled.
     """
-    same = ["mix_key"]
-    taken = take_by_weight(docs, id_col, text_col, source_col, **options).select(
-        F.xxhash64(id_col, "text_id", "source").alias("mix_key"), F.col("size").alias("mix_size"), F.col("taken").alias("mix_taken")
+    extra = F.col("taken") - F.col("rounds") * F.col("size")
+    taken = staged(
+        take_by_weight(docs, id_col, text_col, source_col, seed=seed, **options)
+        .where("source_size > 0")
+        .withColumn("rounds", F.expr("cast(round(target) as long) div source_size"))
+        .select("source", "rounds", "size", extra.alias("extra"), _random_place(F.col(id_col), F.col("text_id"), seed).alias("place")),
+        "taken",
+    )
+    cuts = staged(
+        taken.groupBy("source").agg(F.first("rounds").alias("rounds"), F.max(F.when(F.col("extra") > 0, F.col("place"))).alias("cut")),
+        "cuts",
+    )
+    at_cut = taken.join(cuts.select(F.col("source").alias("name"), "cut"), F.col("source").eqNullSafe(F.col("name")) & (F.col("place") == F.col("cut")))
+    ends = staged(at_cut.groupBy("source", "cut").agg(F.first("size").alias("size"), F.sum("extra").alias("due")), "ends")
+
+    # Rows travel as one column, so their names clash with nothing.
+    row = F.struct(*[docs[c] for c in docs.columns]).alias("row")
+    source = docs[source_col].cast("string")
+    place = _random_place(docs[id_col], F.xxhash64(docs[text_col]), seed)
+    times = cuts["rounds"] + F.when(place < cuts["cut"], 1).otherwise(0)
+    whole = (
+        docs.where(docs[text_col].rlike(f"[^{SPACE}]"))
+        .join(cuts, source.eqNullSafe(cuts["source"]))
+        .select(row, F.explode(F.array_repeat(F.lit(0), times.cast("int"))))
+        .select("row.*")
     )
-    taken = taken.withColumn("mix_row", F.row_number().over(Window.partitionBy(same).orderBy(F.desc("mix_taken"))))
-    numbered = docs.withColumn(
-        "mix_key", F.xxhash64(F.col(id_col), F.xxhash64(text_col), F.col(source_col).cast("string"))
-    ).withColumn("mix_number", F.row_number().over(Window.partitionBy(same).orderBy(F.lit(0))))
-    words = F.array_repeat(F.col("mix_size"), F.expr("cast(mix_taken div mix_size as int)"))
-    rest = F.filter(F.array(F.expr("mix_taken % mix_size")), lambda n: n > 0)
-    copies = (
-        numbered.join(taken.where("mix_taken > 0"), same)
-        .where("mix_number = mix_row")
-        .withColumn("mix_words", F.explode(F.concat(words, rest)))
+    last = docs.join(ends, source.eqNullSafe(ends["source"]) & (place == ends["cut"])).select(
+        row, ends["size"], ends["due"], F.row_number().over(Window.partitionBy(ends["source"]).orderBy(F.lit(0))).alias("copy")
     )
-    parts = F.split(text_col, f"(?<=[^{SPACE}])(?=[{SPACE}])")
-    cut = F.array_join(F.slice(parts, F.lit(1), F.col("mix_words").cast("int")), "")
-    text = F.when(F.col("mix_words") == F.col("mix_size"), F.col(text_col)).otherwise(cut)
-    return copies.withColumn(text_col, text).select(docs.columns)
+    words = F.least(F.col("size"), F.col("due") - (F.col("copy") - 1) * F.col("size"))
+    text = F.col("row")[text_col]
+    parts = F.split(text, f"(?<=[^{SPACE}])(?=[{SPACE}])")
+    cut = F.when(words == F.col("size"), text).otherwise(F.array_join(F.slice(parts, F.lit(1), words.cast("int")), ""))
+    part = last.where(words > 0).select(*[cut.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns])
+    return whole.union(part)
