@@ -40,17 +40,19 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
     groups = staged(near_text.near_duplicate_groups(docs), "groups")
     name = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id")
     heads = groups.where("group_id is not null").groupBy("group_id").agg(F.min(name).alias("head")).select("head.doc_id", "head.text_id")
-    rows = groups.groupBy(F.col("doc_id").alias("kept_id"), F.col("text_id").alias("kept_text")).agg(
-        F.count(F.lit(1)).alias("kept_copies"), F.first("group_id").alias("group")
+    rows = groups.groupBy(F.col("doc_id").alias("row_id"), F.col("text_id").alias("row_text")).agg(
+        F.count(F.lit(1)).alias("copies"), F.first("group_id").alias("group")
     )
-    is_head = F.col("kept_id").eqNullSafe(F.col("doc_id")) & (F.col("kept_text") == F.col("text_id"))
-    kept = staged(rows.where("group is null").unionByName(rows.where("group is not null").join(heads, is_head, "left_semi")), "kept")
-    same = docs["doc_id"].eqNullSafe(kept["kept_id"]) & (F.xxhash64(docs["text"]) == kept["kept_text"])
-    once = docs.join(kept.where("kept_copies = 1"), same, "left_semi")
-    repeated = kept.where("kept_copies > 1")
+    is_head = F.col("row_id").eqNullSafe(F.col("doc_id")) & (F.col("row_text") == F.col("text_id"))
+    lone, grouped = rows.where("group is null"), rows.where("group is not null")
+    repeated = staged(lone.unionByName(grouped.join(heads, is_head, "left_semi")).where("copies > 1"), "repeated")
+    # Fewer documents go than stay, so the list of those that go is what meets the texts.
+    gone = staged(grouped.join(heads, is_head, "left_anti").unionByName(repeated), "gone")
+    among = lambda some: docs["doc_id"].eqNullSafe(some["row_id"]) & (F.xxhash64(docs["text"]) == some["row_text"])
+    once = docs.join(gone, among(gone), "left_anti")
     if repeated.isEmpty():
         return once
-    return once.union(docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"]))
+    return once.union(docs.join(repeated, among(repeated), "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
