@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from grantlake.llm.groups import links_within
 from grantlake.llm.shingles import mix, shingle_set
-from grantlake.llm.staging import staged
+from grantlake.llm.staging import likely_members, staged
 from grantlake.operators.components import connected_components
 
 #: Independent trees, tokens in a document's minwise sample, nodes that are
@@ -163,8 +163,9 @@ def near_duplicate_groups(
     wanted = staged(
         likely.join(heads, "id").select(F.col("root").alias("key"), "id", "head.row_id", "head.text_id"), "wanted"
     )
+    few = likely_members(rows, wanted, "text_id")
     texts = (
-        rows.join(wanted, (rows.row_id.eqNullSafe(wanted.row_id)) & (rows.text_id == wanted.text_id))
+        few.join(wanted, (few.row_id.eqNullSafe(wanted.row_id)) & (few.text_id == wanted.text_id))
         .select("key", "id", F.octet_length("text").cast("long").alias("size"), F.col("text").alias("payload"))
         .dropDuplicates(["key", "id"])
     )

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.session import staged
 
-__all__ = ["SPACE", "block_of", "staged", "text_of"]
+__all__ = ["SPACE", "block_of", "likely_members", "staged", "text_of"]
 
 #: ASCII white space as a regular-expression class body.
 SPACE = r"\x20\x09-\x0D"
 
+#: Most 64-bit words in the bitmap of :func:`likely_members`, 16 MB with their numbers.
+MOST_WORDS = 1 << 20
+
 
 def text_of(name: str = "text") -> Column:
     """The text column with null read as the empty text."""
@@ -21,3 +24,22 @@ def text_of(name: str = "text") -> Column:
 def block_of(key: Column, blocks: Column, seed: int = 0) -> Column:
     """A repeatable block number in ``[0, blocks)`` for a row key."""
     return F.pmod(F.xxhash64(F.lit(seed), key), F.greatest(blocks, F.lit(1)).cast("long")).cast("int")
+
+
+def likely_members(rows: DataFrame, wanted: DataFrame, hash_col: str) -> DataFrame:
+    """The rows whose 64-bit hash is among the ``wanted`` ones, and a few others.
+
+    Put before an exact join of wide rows with a short saved list, this keeps
+    most rows without a partner out of its shuffle. Every task gets a bitmap
+    with 32 bits for each wanted row, up to MOST_WORDS words. For longer lists
+    it lets more of the other rows through, but it never loses a wanted one.
+    Rows with a null hash go.
+    """
+    words = min(MOST_WORDS, max(1, wanted.count() // 2))
+    word = lambda table: F.pmod(table[hash_col], F.lit(words).cast("long"))
+    bit = lambda table: F.shiftrightunsigned(table[hash_col], 58).cast("int")
+    bits = wanted.select(word(wanted).alias("word"), bit(wanted).alias("bit")).groupBy("word").agg(
+        F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits")
+    )
+    found = rows.join(F.broadcast(bits), word(rows) == bits["word"]).where(F.getbit(bits["bits"], bit(rows)) == 1)
+    return found.select(*[rows[c] for c in rows.columns])
