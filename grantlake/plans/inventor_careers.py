@@ -95,11 +95,35 @@ def company_moves(relationships: DataFrame, patents: DataFrame, companies: DataF
     )
 
 
-def _partners(pairs: DataFrame, inv_pairs: DataFrame, end: str) -> DataFrame:
-    """``a, b, partner``: everybody who has a patent with the ``end`` of each pair."""
-    patents = inv_pairs.select("patent_id", F.col("inventor_id").alias(end))
-    others = inv_pairs.select("patent_id", F.col("inventor_id").alias("partner"))
-    return pairs.select("a", "b").join(patents, end).join(others, "patent_id").select("a", "b", "partner").distinct()
+def _alike_spellings(spellings: DataFrame) -> DataFrame:
+    """``number, other, edits``: spellings that are equal or differ by one character.
+
+    ``spellings`` has ``number, spelling``, each spelling once. Two that are one edit
+    apart have a text in common with at most one character taken out, so only those
+    are compared. Each pair comes in both orders.
+    """
+    cut = F.transform(
+        F.sequence(F.lit(1), F.length("spelling")),
+        lambda i: F.concat(F.substring("spelling", F.lit(1), i - 1), F.substring("spelling", i + 1, F.length("spelling"))),
+    )
+    parts = F.array_distinct(F.concat(F.array("spelling"), cut))
+    keyed = spellings.where(F.length("spelling") >= LEAST_EDITED).select("number", "spelling", F.explode(parts).alias("part"))
+    keyed = keyed.select("number", "spelling", F.xxhash64("part").alias("key"))
+    other = keyed.select("key", F.col("number").alias("other"), F.col("spelling").alias("compared"))
+    one_apart = keyed.join(other, "key").where("number != other").where(F.levenshtein("spelling", "compared") == 1)
+    equal = spellings.select("number", F.col("number").alias("other"), F.lit(0).alias("edits"))
+    return equal.unionByName(one_apart.select("number", "other", F.lit(1).alias("edits")).distinct())
+
+
+def _alike_members(members: DataFrame, alike: DataFrame, group: str) -> DataFrame:
+    """``a, b, edits``: pairs of inventors with alike names, once per ``group`` with both.
+
+    ``members`` has ``group, inventor_id, number`` (of the spelling), each row once.
+    Inventors meet by group and spelling, so no others are ever paired.
+    """
+    left = members.withColumnRenamed("inventor_id", "a").join(alike, "number").drop("number")
+    right = members.select(group, F.col("inventor_id").alias("b"), F.col("number").alias("other"))
+    return left.join(right, [group, "other"]).where("a < b").select("a", "b", "edits")
 
 
 def name_matches(inventors: DataFrame, relationships: DataFrame, inv_pairs: DataFrame) -> DataFrame:
@@ -109,55 +133,42 @@ def name_matches(inventors: DataFrame, relationships: DataFrame, inv_pairs: Data
     LEAST_EDITED, if they share a company, and if no patent names both. Case and
     the width of gaps don't count.
 
-    Names one edit apart share a spelling with at most one character taken out,
-    so only inventors of one company with such a spelling in common are compared.
+    Spellings are compared once each, whoever has them. Then the inventors with alike
+    spellings are paired within each company, each patent and each partner's circle,
+    which gives the shared companies, the patents that name both and the shared partners.
     Returns ``inventor_id, other_id, name, other_name, edits, shared_companies,
     shared_partners``, the smaller id first.
     """
     spelling = F.regexp_replace(F.lower("name"), f"[{WHITESPACE}]+", " ")
-    people = staged(
-        inventors.where(F.col("name") != UNKNOWN_INVENTOR).select("inventor_id", "name", spelling.alias("spelling")), "people"
-    )
-    cut = F.transform(
-        F.sequence(F.lit(1), F.length("spelling")),
-        lambda i: F.concat(F.substring("spelling", F.lit(1), i - 1), F.substring("spelling", i + 1, F.length("spelling"))),
-    )
-    spellings = F.when(F.length("spelling") >= LEAST_EDITED, F.array_distinct(F.concat(F.array("spelling"), cut))).otherwise(F.array("spelling"))
-    staff = relationships.select("inventor_id", "company_id").distinct().join(people, "inventor_id")
-    keyed = staged(
-        staff.select("inventor_id", "company_id", "spelling", F.explode(spellings).alias("part")).select(
-            "inventor_id", "company_id", "spelling", F.xxhash64("company_id", "part").alias("key")
-        ),
-        "spellings",
-    )
-    other = keyed.select("key", F.col("company_id").alias("same"), F.col("inventor_id").alias("b"), F.col("spelling").alias("spelling_b"))
-    edits = F.levenshtein("spelling", "spelling_b")
-    long_enough = F.least(F.length("spelling"), F.length("spelling_b")) >= LEAST_EDITED
+    named = inventors.where(F.col("name") != UNKNOWN_INVENTOR).select("inventor_id", "name", spelling.alias("spelling"))
+    spellings = staged(named.select("spelling").distinct().withColumn("number", F.monotonically_increasing_id()), "spellings")
+    people = staged(named.join(spellings, "spelling").select("inventor_id", "name", "number"), "people")
+    alike = staged(_alike_spellings(spellings), "alike-spellings")
+
+    numbers = people.select("inventor_id", "number")
+    staff = relationships.select("inventor_id", "company_id").distinct().join(numbers, "inventor_id")
     similar = staged(
-        keyed.withColumnRenamed("inventor_id", "a")
-        .join(other, "key")
-        .where("a < b and company_id = same")
-        .withColumn("edits", edits)
-        .where((F.col("edits") == 0) | ((F.col("edits") == 1) & long_enough))
-        .groupBy("a", "b", "edits")
-        .agg(F.count_distinct("company_id").alias("shared_companies")),
+        _alike_members(staff, alike, "company_id").groupBy("a", "b", "edits").agg(F.count(F.lit(1)).alias("shared_companies")),
         "similar-names",
     )
-    patents_of = lambda end: inv_pairs.select("patent_id", F.col("inventor_id").alias(end))
-    together = similar.select("a", "b").join(patents_of("a"), "a").join(patents_of("b"), ["patent_id", "b"]).select("a", "b").distinct()
+    # Only these inventors' patents and partners matter from here on.
+    ends = staged(similar.select(F.explode(F.array("a", "b")).alias("inventor_id")).distinct().join(numbers, "inventor_id"), "similar-people")
+    patents = staged(inv_pairs.join(ends, "inventor_id").select("patent_id", "inventor_id", "number"), "similar-people-patents")
+    together = _alike_members(patents, alike, "patent_id").select("a", "b").distinct()
     pairs = staged(similar.join(together, ["a", "b"], "left_anti"), "name-matches")
-    shared = (
-        _partners(pairs, inv_pairs, "a")
-        .join(_partners(pairs, inv_pairs, "b"), ["a", "b", "partner"])
-        .where("partner != a and partner != b")
-        .groupBy("a", "b")
-        .agg(F.count(F.lit(1)).alias("shared_partners"))
+    circles = staged(
+        patents.join(inv_pairs.select("patent_id", F.col("inventor_id").alias("partner")), "patent_id")
+        .where("partner != inventor_id")
+        .select("partner", "inventor_id", "number")
+        .distinct(),
+        "circles",
     )
-    named = lambda end, name: people.select(F.col("inventor_id").alias(end), F.col("name").alias(name))
+    shared = _alike_members(circles, alike, "partner").groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared_partners"))
+    called = lambda end, name: people.select(F.col("inventor_id").alias(end), F.col("name").alias(name))
     return (
         pairs.join(shared, ["a", "b"], "left")
-        .join(named("a", "name"), "a")
-        .join(named("b", "other_name"), "b")
+        .join(called("a", "name"), "a")
+        .join(called("b", "other_name"), "b")
         .select(
             F.col("a").alias("inventor_id"),
             F.col("b").alias("other_id"),

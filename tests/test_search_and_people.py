@@ -181,3 +181,15 @@ def test_past_states_equal_a_direct_computation(spark, data_root):
         assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
     open_ends = states.where("valid_to is null")
     assert open_ends.count() == states.select("patent_id").distinct().count()
+
+
+def test_namesakes_are_paired_once_per_company(spark):
+    """Long equal names share many texts with a character taken out, and still meet once."""
+    spellings = spark.createDataFrame([(1, "maria alexandrova"), (2, "maria alexandrov"), (3, "li wei")], "number long, spelling string")
+    alike = inventor_careers._alike_spellings(spellings)
+    assert sorted(map(tuple, alike.collect())) == [(1, 1, 0), (1, 2, 1), (2, 1, 1), (2, 2, 0), (3, 3, 0)]
+    staff = [("c", f"i{i}", 1) for i in range(5)] + [("c", "i5", 2), ("c", "i6", 3), ("d", "i0", 1), ("d", "i1", 1)]
+    members = spark.createDataFrame(staff, "company_id string, inventor_id string, number long")
+    pairs = inventor_careers._alike_members(members, alike, "company_id").collect()
+    assert len(pairs) == 10 + 5 + 1
+    assert len(set(pairs)) == 15
