@@ -89,7 +89,7 @@ def latest_abstracts(
     def save(rows: DataFrame, batch_id: int) -> None:
         append_newest(rows, root, batch_id, schema, "patent_id")
 
-    run_to_end(latest.writeStream.outputMode("update").foreachBatch(save), checkpoint)
+    run_to_end(spark, latest.writeStream.outputMode("update").foreachBatch(save), checkpoint)
     return newest_rows(spark, root, schema, "patent_id")
 
 
@@ -156,7 +156,7 @@ def clean_patents_stream(
             "record.year",
         )
     )
-    run_to_end(patents.writeStream.outputMode("update").foreachBatch(save), checkpoint)
+    run_to_end(spark, patents.writeStream.outputMode("update").foreachBatch(save), checkpoint)
     return newest_rows(spark, root, CLEAN_PATENTS, "patent_id")
 
 
@@ -205,7 +205,7 @@ def bridge_stream(
     def save(rows: DataFrame, batch_id: int) -> None:
         write_delta(rows, root, batch_id)
 
-    run_to_end(triples.writeStream.outputMode("append").foreachBatch(save), checkpoint)
+    run_to_end(spark, triples.writeStream.outputMode("append").foreachBatch(save), checkpoint)
     return all_deltas(spark, root, BRIDGE)
 
 
@@ -300,7 +300,7 @@ def top_companies_stream(
     )
     # Name lines without a patent still name their company; pair logic
     # ignores them because their patent id is null.
-    run_to_end(both.writeStream.foreachBatch(merge), checkpoint)
+    run_to_end(spark, both.writeStream.foreachBatch(merge), checkpoint)
     counts = latest_snapshot(spark, count_root, _COUNTS).filter(F.col("patent_count") > 0)
     names = latest_snapshot(spark, name_root, _NAME_STATE).select("company_id", "name")
     named = counts.join(names, "company_id")
@@ -339,7 +339,7 @@ def first_line_counts_stream(
     def save(rows: DataFrame, batch_id: int) -> None:
         append_newest(rows, root, batch_id, record_schema, "patent_id")
 
-    run_to_end(firsts.writeStream.outputMode("update").foreachBatch(save), checkpoint)
+    run_to_end(spark, firsts.writeStream.outputMode("update").foreachBatch(save), checkpoint)
     return (
         newest_rows(spark, root, record_schema, "patent_id")
         .where(F.col(attribute).isNotNull())

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from grantlake.operators.dedup import dedup_last, pick_by_order
 from grantlake.sources.files import is_complete, list_names
@@ -122,10 +123,33 @@ def upsert_by_position(
     return kept.unionByName(changed), changed
 
 
-def run_to_end(writer, checkpoint: str, max_files: int | None = None):
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """How a stream keeps its state: on disk, in one part per core.
+
+    Every part costs a commit in each micro-batch, and every task reports on all
+    parts, so their number follows the cluster and not the setting for shuffles.
+    Both settings stay with the checkpoint when the stream is started again.
+    """
+    return {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+
+
+def run_to_end(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Start a foreachBatch writer that processes all available files, then
     stops; progress is kept in ``checkpoint``."""
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    wanted = _state_settings(spark)
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    try:
+        # A stream copies the session's settings when it starts.
+        for name, value in wanted.items():
+            spark.conf.set(name, value)
+        q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()

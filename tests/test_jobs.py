@@ -14,7 +14,7 @@ from grantlake import queries as q
 from grantlake.plans import incremental, jobs
 from grantlake.plans.tables import PatentTables, read_raw_feeds
 from grantlake.streaming import jobs as S
-from grantlake.streaming.state import COMPACT_EVERY, append_newest, newest_rows, write_snapshot
+from grantlake.streaming.state import COMPACT_EVERY, append_newest, newest_rows, run_to_end, write_snapshot
 from tests.conftest import as_bag
 
 CLEAN = ("locations", "patents", "inventors", "companies", "relationships")
@@ -230,6 +230,26 @@ def test_streams_resume_after_a_stop(spark, data_root, scratch):
     assert as_bag(trends.collect()) == as_bag(q.trends_over_time(spark, folder).collect())
 
 
+def test_stream_state_has_one_part_per_core(spark, scratch):
+    """The setting for shuffles grows with the tables; the parts of a stream's state don't."""
+    rows = [("1", "i1", "f.csv", 2), ("1", "i1", "f.csv", 3)]
+    feed = spark.createDataFrame(rows, "patent_id string, inventor_id string, src_file string, src_line long")
+    feed.write.parquet(f"{scratch}/in")
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    more = str(spark.sparkContext.defaultParallelism + 5)
+    spark.conf.set("spark.sql.shuffle.partitions", more)
+    try:
+        distinct = S.file_stream(spark, f"{scratch}/in", feed.schema).select("patent_id", "inventor_id").dropDuplicates()
+        found = []
+        run_to_end(spark, distinct.writeStream.foreachBatch(lambda rows, _: found.extend(rows.collect())), f"{scratch}/ckpt")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == more
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    assert [tuple(r) for r in found] == [("1", "i1")]
+    kept = [name for name in os.listdir(f"{scratch}/ckpt/state/0") if name.isdigit()]
+    assert len(kept) == spark.sparkContext.defaultParallelism
+
+
 @pytest.mark.parametrize("step", ["conform", "move_folder"])
 def test_upsert_that_stops_changes_nothing(spark, scratch, monkeypatch, step):
     from grantlake.plans import publish
