@@ -27,18 +27,12 @@ from grantlake.schemas import (
 from grantlake.streaming.state import (
     all_deltas,
     append_newest,
-    deltas_before,
-    latest_snapshot,
     newest_rows,
     run_to_end,
-    snapshot_before,
-    upsert_by_position,
     write_delta,
-    write_snapshot,
 )
 
 ORDER = list(SOURCE_ORDER)
-_POS = "src_file string, src_line bigint"
 CLEAN_PATENTS = "patent_id string, title string, abstract string, filing_date date, year int"
 
 
@@ -211,15 +205,8 @@ def bridge_stream(
 
 # ------------------------------------------------------------ company board
 
-_NAME_STATE = f"company_id string, name string, {_POS}"
-_COUNTS = "company_id string, patent_count bigint"
-_BOARD_COLS = {
-    "patent_id": "string",
-    "party_id": "string",
-    "name": "string",
-    "src_file": "string",
-    "src_line": "bigint",
-}
+_FIRST_LINE = "struct<src_file: string, src_line: bigint, name: string>"
+_BOARD = f"company_id string, patent_count bigint, first_line {_FIRST_LINE}"
 
 
 def top_companies_stream(
@@ -235,80 +222,48 @@ def top_companies_stream(
 ) -> DataFrame:
     """Keep the company leader board current.
 
-    Per batch, the company-patent pairs that newly reach the bridge (a new
-    company pair whose patent has an inventor, or an earlier pair whose
-    patent gets its first inventor) are added to per-company counts; names
-    come from each company's first assignee line. Returns the board
-    ``company_name, patent_count`` after all landed files.
+    Spark's state store holds the company-patent pairs and the patents that have an
+    inventor, so a pair reaches the board once, when both are there. A micro-batch
+    reads only its own files and appends, per company that they touch, how many
+    patents reached the board and the first assignee line, which names the company.
+    Returns the board ``company_name, patent_count`` after all landed files.
     """
-    root = state_root.rstrip("/")
-    cp_root, pi_root = f"{root}/company_pairs", f"{root}/inventor_patents"
-    name_root, count_root = f"{root}/names", f"{root}/counts"
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        prev_cp = deltas_before(s, cp_root, batch_id, _PAIR)
-        prev_pi = deltas_before(s, pi_root, batch_id, "patent_id string")
-        comp_lines = batch.filter(F.col("feed") == "companies")
-        new_cp = comp_lines.filter(F.col("patent_id").isNotNull()).select(
-            "patent_id", "party_id"
-        ).distinct().join(
-            prev_cp, ["patent_id", "party_id"], "left_anti"
-        )
-        new_pi = (
-            batch.filter(F.col("feed") == "inventors").select("patent_id").distinct()
-            .join(prev_pi, "patent_id", "left_anti")
-        )
-        write_delta(new_cp, cp_root, batch_id)
-        write_delta(new_pi, pi_root, batch_id)
-        new_cp = s.read.schema(_PAIR).parquet(f"{cp_root}/batch={batch_id}")
-        new_pi = s.read.schema("patent_id string").parquet(f"{pi_root}/batch={batch_id}")
-        reached = (
-            new_cp.join(prev_pi.unionByName(new_pi), "patent_id", "left_semi")
-            .unionByName(prev_cp.join(new_pi, "patent_id", "left_semi"))
-        )
-        delta = reached.groupBy(F.col("party_id").alias("company_id")).agg(
-            F.count(F.lit(1)).alias("patent_count")
-        )
-        prev_counts = snapshot_before(s, count_root, batch_id, _COUNTS)
-        counts = prev_counts.unionByName(delta).groupBy("company_id").agg(
-            F.sum("patent_count").cast("long").alias("patent_count")
-        )
-        write_snapshot(counts, count_root, batch_id)
-        names = comp_lines.filter(F.col("src_file").isNotNull()).select(
-            F.col("party_id").alias("company_id"), "name", *ORDER
-        )
-        prev_names = snapshot_before(s, name_root, batch_id, _NAME_STATE)
-        merged, _ = upsert_by_position(prev_names, names, ["company_id"], ORDER, last=False)
-        write_snapshot(merged, name_root, batch_id)
-
-    inv_stream = _pair_lines(file_stream(spark, inventors_dir, inventors_schema, max_files), "inventor_id")
-    asg = file_stream(spark, assignees_dir, assignees_schema, max_files)
+    root = f"{state_root.rstrip('/')}/company_board"
+    inventors = _pair_lines(file_stream(spark, inventors_dir, inventors_schema, max_files), "inventor_id")
+    assignees = file_stream(spark, assignees_dir, assignees_schema, max_files)
+    pairs = _as(_pair_lines(assignees, "assignee_id"), "company_id").dropDuplicates()
+    reached = pairs.join(inventors.select("patent_id").dropDuplicates(), "patent_id").select(
+        "company_id", F.lit(1).alias("patents"), F.lit(None).cast(_FIRST_LINE).alias("line")
+    )
     person = full_name(INDIVIDUAL_FIRST, INDIVIDUAL_LAST)
-    asg_lines = asg.select(
-        clean_text("patent_id").alias("patent_id"),
-        clean_text("assignee_id").alias("party_id"),
-        F.coalesce(
-            clean_text("disambig_assignee_organization"),
-            F.when(person != F.lit(""), person),
-            F.lit(UNKNOWN_COMPANY),
-        ).alias("name"),
-        *ORDER,
-    ).filter(F.col("party_id").isNotNull())
-    both = _tag(inv_stream, "inventors", _BOARD_COLS).unionByName(
-        _tag(asg_lines, "companies", _BOARD_COLS)
+    name = F.coalesce(
+        clean_text("disambig_assignee_organization"),
+        F.when(person != F.lit(""), person),
+        F.lit(UNKNOWN_COMPANY),
     )
-    # Name lines without a patent still name their company; pair logic
-    # ignores them because their patent id is null.
-    run_to_end(spark, both.writeStream.foreachBatch(merge), checkpoint)
-    counts = latest_snapshot(spark, count_root, _COUNTS).filter(F.col("patent_count") > 0)
-    names = latest_snapshot(spark, name_root, _NAME_STATE).select("company_id", "name")
-    named = counts.join(names, "company_id")
+    # Lines without a patent still name their company.
+    named = assignees.select(
+        clean_text("assignee_id").alias("company_id"),
+        F.lit(0).alias("patents"),
+        F.struct(*ORDER, name.alias("name")).cast(_FIRST_LINE).alias("line"),
+    ).where(F.col("company_id").isNotNull())
+
+    def save(rows: DataFrame, batch_id: int) -> None:
+        write_delta(_board_totals(rows, "patents", "line"), root, batch_id)
+
+    run_to_end(spark, reached.unionByName(named).writeStream.outputMode("append").foreachBatch(save), checkpoint)
+    board = _board_totals(all_deltas(spark, root, _BOARD), "patent_count", "first_line").where("patent_count > 0")
     return top_k(
-        named, top_n, [F.desc("patent_count"), F.asc("name"), F.asc("company_id")]
+        board.select("company_id", "first_line.name", "patent_count"),
+        top_n,
+        [F.desc("patent_count"), F.asc("name"), F.asc("company_id")],
     ).select(F.col("name").alias("company_name"), "patent_count")
 
 
+def _board_totals(rows: DataFrame, patents: str, line: str) -> DataFrame:
+    return rows.groupBy("company_id").agg(F.sum(patents).alias("patent_count"), F.min(line).alias("first_line"))
+
+
 # ------------------------------------------------------------ first-line counts
 
 
