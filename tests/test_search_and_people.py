@@ -8,6 +8,7 @@ import math
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -153,6 +154,21 @@ def test_planted_topics_are_found(spark):
     assert {r.topic for r in topics.patent_topics(table.where("abstract = ''")).collect()} == {0}
 
 
+def test_topic_weights_settle_in_few_steps(monkeypatch):
+    rng = np.random.default_rng(4)
+    # Topics that hardly differ, where plain steps go on for hundreds of rounds.
+    likely, prior = rng.gamma(100, 0.01, (50, 30, 4)), np.full(4, 0.25)
+    counts = rng.integers(1, 4, (50, 30)).astype(float)
+    steps, log_shares = [], topics.log_shares
+    monkeypatch.setattr(topics, "log_shares", lambda w: steps.append(1) or log_shares(w))
+    got = topics.topic_weights(likely, counts, prior)
+    assert len(steps) < 300
+    for words, uses, weights in zip(likely, counts, got):
+        shares = np.exp(log_shares(weights))
+        again = prior + shares * (uses / (words @ shares) @ words)
+        assert np.abs(again - weights).mean() < 2 * topics.SETTLED
+
+
 def test_one_portfolio_counts_a_shared_patent_once(spark):
     records = [("c1", "Acme  Corp.", "Acme  Corp."), ("c2", "ACME corp", "ACME corp"), ("c3", "Ann Acme", None), ("c4", "Ann Acme", None), ("c5", "Acme Corp..", "Acme Corp..")]
     companies = spark.createDataFrame(records, "company_id string, name string, organization string")
