@@ -24,6 +24,7 @@ from grantlake.schemas import (
     SOURCE_ORDER,
     UNKNOWN_COMPANY,
 )
+from grantlake.session import few_listing_tasks
 from grantlake.streaming.state import (
     all_deltas,
     append_newest,
@@ -43,7 +44,8 @@ def file_stream(
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
-    return reader.parquet(folder)
+    with few_listing_tasks(spark):
+        return reader.parquet(folder)
 
 
 def _tag(df: DataFrame, feed: str, columns: dict[str, str]) -> DataFrame:

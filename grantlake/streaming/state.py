@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from grantlake.operators.dedup import dedup_last, pick_by_order
+from grantlake.session import few_listing_tasks, session_settings
 from grantlake.sources.files import is_complete, list_names
 
 #: Batches between two whole copies of a table that grows by appended rows.
@@ -140,17 +141,12 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
 def run_to_end(spark: SparkSession, writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
     """Start a foreachBatch writer that processes all available files, then
     stops; progress is kept in ``checkpoint``."""
-    wanted = _state_settings(spark)
-    before = {name: spark.conf.get(name, None) for name in wanted}
-    try:
-        # A stream copies the session's settings when it starts.
-        for name, value in wanted.items():
-            spark.conf.set(name, value)
-        q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    finally:
-        for name, value in before.items():
-            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
-    q.awaitTermination()
+    # Files are listed while the stream runs, by the session that defined it.
+    with few_listing_tasks(spark):
+        # A stream copies the session's other settings when it starts.
+        with session_settings(spark, _state_settings(spark)):
+            q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
     return q

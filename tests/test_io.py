@@ -9,12 +9,14 @@ import warnings
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from grantlake.plans import publish
 from grantlake.plans.jobs import full_refresh, read_clean_tables
 from grantlake.plans.reports import patent_report, write_report_csvs, write_report_json
 from grantlake.schemas import CLEAN_SCHEMAS
 from grantlake.sources import clean_files, delimited, landing
+from grantlake.streaming.jobs import file_stream
 from tests.conftest import as_bag
 
 # Made-up rows with the awkward values a CSV round trip must survive.
@@ -248,3 +250,17 @@ def test_delimiter_is_judged_on_5000_characters_of_short_lines(spark, scratch):
     with open(path, "w") as f:
         f.write("a,b\n" + "1,\n" * 205 + "x\ty\tz\n" * 600)
     assert delimited.detect_delimiter(spark, path) == "\t"
+
+
+def test_many_landed_files_are_listed_by_few_tasks(spark, scratch):
+    cores = spark.sparkContext.defaultParallelism
+    files = max(40, 3 * cores)
+    spark.range(files).selectExpr("id", "concat('f', id) AS src_file").coalesce(1).write.partitionBy("src_file").parquet(f"{scratch}/in")
+    spark.sparkContext.setJobGroup("listing", "listing")
+    try:
+        file_stream(spark, f"{scratch}/in", T.StructType.fromDDL("id bigint, src_file string"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    status = spark.sparkContext.statusTracker()
+    stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup("listing") for s in status.getJobInfo(job).stageIds]
+    assert stages and all(s.numTasks <= cores for s in stages)
