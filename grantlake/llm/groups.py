@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from operator import methodcaller
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +45,8 @@ def _within(matcher: Matcher) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     def run(batches):
         for batch in batches:
             keys, blocks, ids, other, unreached = [], [], [], [], []
-            for key, whole, group in zip(*(batch.column(c).to_pylist() for c in ("key", "whole", "members"))):
+            # One group at a time: a batch may hold thousands, with their texts.
+            for key, whole, group in zip(*(map(methodcaller("as_py"), batch.column(c)) for c in ("key", "whole", "members"))):
                 group.sort(key=lambda m: (not m["pivot"], m["id"]))
                 links, tree = spanning_links(
                     len(group), matcher([m["payload"] for m in group]), np.arange(len(group))
@@ -76,7 +78,7 @@ def _across(matcher: Matcher) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     def run(batches):
         for batch in batches:
             a, b = [], []
-            for group in batch.column("members").to_pylist():
+            for group in map(methodcaller("as_py"), batch.column("members")):
                 near = matcher([m["payload"] for m in group])
                 ids = np.array([m["id"] for m in group])
                 _, tree = np.unique(ids, return_inverse=True)

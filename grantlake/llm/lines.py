@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantlake.llm.staging import staged, text_of
+from grantlake.llm.staging import part_by_hash, staged, text_of
 
 
 def line_key(line: Column) -> Column:
@@ -85,17 +85,20 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     cuts = staged(repeated_line_bitmaps(docs, id_col, text_col, **options), "bitmaps")
     # Columns are named through their tables, so equal names don't clash.
     text = docs[text_col]
-    joined = docs.join(cuts, docs[id_col].eqNullSafe(cuts["row_id"]) & (F.xxhash64(text) == cuts["text_id"]), "left")
+    # Most documents lose nothing; their texts don't move.
+    some, whole_docs = part_by_hash(docs, F.xxhash64(text), cuts, "text_id")
+    joined = some.join(cuts, some[id_col].eqNullSafe(cuts["row_id"]) & (F.xxhash64(some[text_col]) == cuts["text_id"]), "left")
     word = lambda i: F.coalesce(cuts["words"][F.floor(i / 64)], F.lit(0).cast("long"))
     stays = lambda line, i: F.getbit(word(i), i % 64) == 0
     kept = F.array_join(F.filter(F.split(text, "\n"), stays), "\n")
     whole = F.coalesce(text, F.lit(""))
-    return joined.select(
-        *[
-            F.when(cuts["dropped"].isNull(), text).otherwise(kept).alias(c) if c == text_col else docs[c]
-            for c in docs.columns
-            if c not in ("n_lines", "n_dropped")
-        ],
-        (F.length(whole) - F.length(F.replace(whole, F.lit("\n"))) + 1).cast("long").alias("n_lines"),
-        F.coalesce(cuts["dropped"], F.lit(0)).cast("long").alias("n_dropped"),
-    )
+
+    def counted(rows: DataFrame, new_text: Column, dropped: Column) -> DataFrame:
+        return rows.select(
+            *[new_text.alias(c) if c == text_col else docs[c] for c in docs.columns if c not in ("n_lines", "n_dropped")],
+            (F.length(whole) - F.length(F.replace(whole, F.lit("\n"))) + 1).cast("long").alias("n_lines"),
+            dropped.cast("long").alias("n_dropped"),
+        )
+
+    cut = counted(joined, F.when(cuts["dropped"].isNull(), text).otherwise(kept), F.coalesce(cuts["dropped"], F.lit(0)))
+    return cut.union(counted(whole_docs, text, F.lit(0)))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantlake.llm.shingles import mix, word_hashes
+from grantlake.llm.staging import short_batches
 
 #: Hash buckets for runs of three characters by kind, and for words.
 SHAPES = 2048
@@ -101,7 +102,7 @@ def fit_grades(x: np.ndarray, y: np.ndarray, penalty: float = 1e-5, steps: int =
 
 
 def _featurize(batches):
-    for batch in batches:
+    for batch in short_batches(batches):
         rows = [text_features(t.as_py()).astype("<f2").tobytes() for t in batch.column("text")]
         yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column("grade")], ["x", "grade"])
 
@@ -147,8 +148,9 @@ def grade_documents(docs: DataFrame, model: GradeModel, at_least: int | None = N
     steps = np.diff(model.grades)
 
     def score(batches):
-        for batch in batches:
-            x = np.stack([text_features(t.as_py()) for t in batch.column(text_col)]) if len(batch) else np.zeros((0, FEATURES))
+        # The features of a text take some 40 kB while they are scored.
+        for batch in short_batches(batches):
+            x = np.stack([text_features(t.as_py()) for t in batch.column(text_col)])
             tails = model.tails(x)
             tail = tails[:, min(place, tails.shape[1] - 1)]
             yield pa.RecordBatch.from_arrays(

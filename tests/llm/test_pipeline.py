@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import time
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from grantlake.llm import queries, secret_scan, toxicity
+from grantlake.llm.staging import part_by_hash, short_batches
 
 LINE = "A line of more than forty characters, which many documents share"
 BASE = " ".join(f"word{i}" for i in range(60))
@@ -81,3 +83,20 @@ def test_time_grows_with_the_matches_not_their_square(spark):
 
 def test_full_width_letters_and_combining_marks_are_folded():
     assert toxicity.folded_words("ＶＩＬＥ v́ile v1le") == ["vile", "vile", "vile"]
+
+
+def test_only_texts_with_a_likely_partner_are_joined(spark):
+    rows = spark.range(2000).select("id", F.xxhash64("id").alias("hash"), F.lit(1).alias("word"), F.lit(2).alias("bits"))
+    wanted = rows.where("id % 100 = 0").select("hash")
+    some, others = part_by_hash(rows, rows["hash"], wanted, "hash")
+    assert sorted(r.id for r in some.union(others).collect()) == list(range(2000))
+    found = {r.id for r in some.collect()}
+    assert found >= set(range(0, 2000, 100)) and len(found) < 300
+    assert part_by_hash(rows, rows["hash"], wanted.limit(0), "hash")[1].count() == 2000
+
+
+def test_large_batches_are_graded_in_short_ones():
+    batch = pa.RecordBatch.from_pydict({"text": [str(i) for i in range(600)]})
+    parts = list(short_batches([batch, batch.slice(0, 0)]))
+    assert [p.num_rows for p in parts] == [256, 256, 88]
+    assert pa.Table.from_batches(parts).column("text").to_pylist() == batch.column("text").to_pylist()
