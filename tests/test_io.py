@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import datetime
 import json
 import os
@@ -15,7 +16,9 @@ from grantlake.plans import publish
 from grantlake.plans.jobs import full_refresh, read_clean_tables
 from grantlake.plans.reports import patent_report, write_report_csvs, write_report_json
 from grantlake.schemas import CLEAN_SCHEMAS
+from grantlake.session import session_settings
 from grantlake.sources import clean_files, delimited, landing
+from grantlake.sources.split_records import split_records
 from grantlake.streaming.jobs import file_stream
 from tests.conftest import as_bag
 
@@ -264,3 +267,20 @@ def test_many_landed_files_are_listed_by_few_tasks(spark, scratch):
     status = spark.sparkContext.statusTracker()
     stages = [status.getStageInfo(s) for job in status.getJobIdsForGroup("listing") for s in status.getJobInfo(job).stageIds]
     assert stages and all(s.numTasks <= cores for s in stages)
+
+
+@pytest.mark.parametrize("end", ["\n", "\r\n"])
+def test_many_tasks_read_one_file_with_line_breaks_in_values(spark, scratch, end):
+    # Made up for the test: quotes, separators and line breaks wherever they are allowed.
+    texts = ["plain", "two\nlines", 'a "quoted" word', '",\n"', "x\n\n" * 40, "", 'five" pipe', "\ttab", "é, ü"]
+    rows = [[str(i), texts[i % len(texts)]] for i in range(300)]
+    path = os.path.join(scratch, "cut.csv")
+    with open(path, "w", encoding="utf-8", newline="") as out:
+        csv.writer(out, lineterminator=end).writerows([["id", "a text"], *rows])
+        out.write(f'{end}300,five" pipe{end}')
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100", "spark.sql.files.openCostInBytes": "0"}):
+        read = delimited.read_delimited(spark, path)
+        parts = split_records(spark, path, ",").select(F.input_file_name()).distinct().count()
+    expected = [(i + 1, r[0], r[1] or None) for i, r in enumerate([*rows, ["300", 'five" pipe']])]
+    assert [tuple(r) for r in read.collect()] == expected
+    assert parts > 10
