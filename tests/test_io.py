@@ -151,6 +151,15 @@ def test_landing_rejects_other_columns(spark, scratch):
     assert landing.new_files(spark, incoming, os.path.join(scratch, "raw", "raw_patents.parquet")) == ["a.csv", "b.csv"]
 
 
+def test_landing_finds_the_columns_once_for_a_file(spark, scratch):
+    path = os.path.join(scratch, "a.csv")
+    with open(path, "w") as f:
+        f.write('B,a\n1,"x, y"\n')
+    lines = landing._named_lines(spark, [path], ["a", "b"], ",", {})
+    assert [tuple(r) for r in lines.collect()] == [("x, y", "1", "a.csv", 2)]
+    assert "lower(" not in lines._jdf.queryExecution().executedPlan().toString()
+
+
 def test_landing_continues_after_a_stop(spark, scratch, monkeypatch):
     incoming, table = os.path.join(scratch, "in"), os.path.join(scratch, "raw.parquet")
     os.makedirs(incoming)
